@@ -640,3 +640,104 @@ def cluster_sizes_from_sample(spark: SparkSession, folder: str, set_name: str =
     return assigned.groupBy("center_id").agg(F.count(F.lit(1)).alias("sampled")).withColumn(
         "estimate", F.col("sampled") / F.lit(SWEEP_FRACTION)
     )
+
+
+# ------------------------------------------------------ whole programs
+
+
+def cure_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole CURE program over the point files' lines: one row per final cluster."""
+    from clumps.plans.programs import cure_program
+
+    return cure_program(
+        _lines(spark, folder), K, N_REPS, ALPHA, CURE_FRACTION, SEED,
+        labelled_path=scratch_path(spark, "cure-labelled"), bad_lines_path=scratch_path(spark, "cure-bad-lines"),
+    )
+
+
+def hybrid_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole hybrid program over the point files' lines: one row per merged centre."""
+    from clumps.plans.programs import hybrid_program
+
+    return hybrid_program(
+        _lines(spark, folder), K, OVERSEGMENT, HYBRID_MAX_ITER, SEED,
+        merges_path=scratch_path(spark, "hybrid-merges"), bad_lines_path=scratch_path(spark, "hybrid-bad-lines"),
+    )
+
+
+def kmeans_cost_sweep_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole cost-sweep program over the point files' lines: k-means cost per k."""
+    from clumps.plans.programs import sweep_program
+
+    return sweep_program(_lines(spark, folder), SWEEP_KS, SWEEP_FRACTION, SEED)
+
+
+# ------------------------------------------------------------ streams
+
+
+def _stream_dirs(spark, name):
+    root = scratch_path(spark, name)
+    return f"{root}/out", f"{root}/checkpoint"
+
+
+def _centre_rows(spark, folder, set_name):
+    rows = load_center_set(spark, folder, set_name).collect()
+    return [(int(r["center_id"]), [float(r["x"]), float(r["y"])]) for r in rows]
+
+
+def label_points_stream(spark: SparkSession, folder: str, set_name: str = "main6") -> DataFrame:
+    """Points streamed in and labelled once each with their nearest centre of a fixed set."""
+    from clumps.streaming import jobs
+
+    out, ckpt = _stream_dirs(spark, "label-points")
+    jobs.run_to_end(jobs.label_points(jobs.stream_table(spark, folder, "xy_points"), _centre_rows(spark, folder, set_name), out, ckpt))
+    return spark.read.parquet(out)
+
+
+def hourly_cluster_load_stream(spark: SparkSession, folder: str, set_name: str = "main6") -> DataFrame:
+    """Streamed points counted per capture hour and nearest centre, late rows included."""
+    from clumps.streaming import jobs
+
+    out, ckpt = _stream_dirs(spark, "hourly-load")
+    jobs.run_to_end(jobs.hourly_cluster_load(jobs.stream_table(spark, folder, "xy_points"), _centre_rows(spark, folder, set_name), out, ckpt))
+    return jobs.read_latest_epoch(spark, out).select("hour_start", "center_id", "points", "sse")
+
+
+def running_centroids_stream(spark: SparkSession, folder: str, set_name: str = "grid25") -> DataFrame:
+    """Per-centre counts, means and squared error of streamed points, kept as state."""
+    from clumps.streaming import jobs
+
+    out, ckpt = _stream_dirs(spark, "running-centroids")
+    jobs.run_to_end(jobs.running_centroids(jobs.stream_table(spark, folder, "xy_points"), _centre_rows(spark, folder, set_name), out, ckpt))
+    return jobs.read_latest_epoch(spark, out).select("center_id", "points", "x", "y", "sse")
+
+
+def tags_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Tag events streamed into a current-tags table keyed by point and tagger."""
+    from clumps.streaming import jobs
+
+    out, ckpt = _stream_dirs(spark, "tags")
+    jobs.run_to_end(jobs.upsert_tags(jobs.stream_table(spark, folder, "point_tags"), out, ckpt))
+    return jobs.read_current_tags(spark, out)
+
+
+def ingest_point_files_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Point-file lines streamed into a typed point table; re-delivered files replace older versions."""
+    from clumps.streaming import jobs
+
+    out, ckpt = _stream_dirs(spark, "ingest")
+    jobs.run_to_end(jobs.ingest_lines(jobs.stream_table(spark, folder, "point_lines"), out, ckpt))
+    return jobs.current_points(spark, out)
+
+
+def label_files_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Streamed point-file lines labelled with CURE representatives fitted once on the point table."""
+    from clumps.streaming import jobs
+
+    _, model = _cure_on_points(spark, folder)
+    model_path = scratch_path(spark, "cure-model")
+    model.save(model_path)
+    reps = [(int(r["cluster"]), [float(r["x"]), float(r["y"])]) for r in spark.read.parquet(model_path).collect()]
+    out, ckpt = _stream_dirs(spark, "label-files")
+    jobs.run_to_end(jobs.ingest_lines(jobs.stream_table(spark, folder, "point_lines"), out, ckpt, reps=reps))
+    return jobs.current_lines(spark, out).filter(F.col("kind") == "good").select("file_path", "line_no", "cluster")
