@@ -6,8 +6,8 @@
   statistics instead of all point pairs: with d2 the squared distance,
   ``sum_{q in C} d2(p, q) = |C| * (d2(p, mean_C) + var_C)`` where var_C is the
   mean squared distance of C's members to their mean. Each point then needs
-  only the statistics of every cluster (a small, broadcast table), so the
-  cost is O(n * clusters) with no pairwise join;
+  only the statistics of every cluster (one row per cluster, shipped to the
+  tasks), so the cost is O(n * clusters) with no pairwise join;
 * purity of clusters against reference labels.
 """
 
@@ -15,11 +15,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from clumps.functions.distance import squared_distance
-from clumps.session import bounded_broadcast
+from clumps.operators import kernels
+from clumps.session import collect_bounded
+
+# Largest number of clusters whose statistics are shipped to every task.
+MAX_CLUSTERS = 1_000_000
 
 
 def contingency(labelled: DataFrame, a: str, b: str, by: Sequence[str] = ()) -> DataFrame:
@@ -77,27 +82,34 @@ def cluster_moments(labelled: DataFrame, label: str, coords: Sequence[str], by:
 
 
 def silhouette_values(labelled: DataFrame, label: str = "cluster", coords: Sequence[str] = ("x", "y"), by: Sequence[str] = ()) -> DataFrame:
-    """Per point squared-Euclidean silhouette ``s``; 0 for singletons, a = b = 0, or one cluster."""
-    stats = cluster_moments(labelled, label, coords, by)
-    folded = stats.groupBy(*by).agg(
-        F.collect_list(F.struct("label", "n", *[f"m_{c}" for c in coords], "spread")).alias("_cl")
-    )
-    joined = labelled.join(bounded_broadcast(folded), list(by)) if by else labelled.crossJoin(F.broadcast(folded))
-
-    def mean_d2(c: Column) -> Column:
-        return squared_distance([F.col(x) for x in coords], [c.getField(f"m_{x}") for x in coords]) + c.getField("spread")
-
-    own = F.filter(F.col("_cl"), lambda c: c.getField("label") == F.col(label)).getItem(0)
-    others = F.filter(F.col("_cl"), lambda c: c.getField("label") != F.col(label))
-    n_own = own.getField("n").cast("double")
-    a = n_own * mean_d2(own) / (n_own - F.lit(1.0))
-    b = F.array_min(F.transform(others, mean_d2))
-    s = (
-        F.when((own.getField("n") <= 1) | (F.size(others) == 0), F.lit(0.0))
-        .when((a == 0) & (b == 0), F.lit(0.0))
-        .otherwise((b - a) / F.greatest(a, b))
-    )
-    return joined.select(*[c for c in labelled.columns], s.alias("silhouette"))
+    """Per point squared-Euclidean silhouette ``s``; 0 for singletons, a = b = 0, or one cluster.
+
+    Cluster statistics (one row per cluster) are collected under a size
+    check; the points stream through a NumPy kernel in Arrow batches.
+    """
+    stats = collect_bounded(cluster_moments(labelled, label, coords, by), MAX_CLUSTERS, "cluster statistics")
+    grouped: dict = {}
+    for r in stats:
+        grouped.setdefault(tuple(r[b] for b in by), []).append(r)
+    model = {}
+    for key, rows in grouped.items():
+        rows.sort(key=lambda r: r["label"])
+        model[key] = (
+            np.array([r["label"] for r in rows], dtype=np.int64),
+            np.array([r["n"] for r in rows], dtype=np.int64),
+            np.array([[r[f"m_{c}"] for c in coords] for r in rows], dtype=np.float64),
+            np.array([r["spread"] for r in rows], dtype=np.float64),
+        )
+    fit_cols, coord_list = list(by), list(coords)
+    schema = StructType(list(labelled.schema.fields) + [StructField("silhouette", DoubleType())])
+
+    def run(batches):
+        for pdf in batches:
+            pdf = pdf.reset_index(drop=True)
+            pdf["silhouette"] = kernels.silhouettes(pdf, model, fit_cols, label, coord_list)
+            yield pdf
+
+    return labelled.mapInPandas(run, schema)
 
 
 def mean_silhouette(labelled: DataFrame, label: str = "cluster", coords: Sequence[str] = ("x", "y"), by: Sequence[str] = ()) -> DataFrame:

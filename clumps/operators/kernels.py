@@ -281,3 +281,46 @@ def lloyd_partials(pdf: pd.DataFrame, model: dict, fit_cols: list[str], coords:
         cols = [*fit_cols, "center_id", "n", *[f"s_{c}" for c in coords]]
         return pd.DataFrame({c: [] for c in cols})
     return pd.concat(out_parts, ignore_index=True)
+
+
+def silhouettes(pdf: pd.DataFrame, model: dict, fit_cols: list[str], label: str, coords: list[str], chunk: int = 1024) -> np.ndarray:
+    """Squared-Euclidean silhouette of each row from cluster statistics.
+
+    ``model`` maps a fit key to (labels ascending, sizes, means, spreads),
+    where spread is the mean squared distance of a cluster's members to its
+    mean. The mean squared distance from a point p to the members of C is
+    ``d2(p, mean_C) + spread_C``; clusters are scanned in chunks so memory
+    stays bounded however many clusters there are.
+    """
+    out = np.zeros(len(pdf))
+    if not len(pdf):
+        return out
+    groups = [((), pdf.index)] if not fit_cols else pdf.groupby(fit_cols, sort=False, dropna=False).groups.items()
+    for key, idx in groups:
+        key = key if isinstance(key, tuple) else (key,)
+        labels, sizes, means, spreads = model[key if fit_cols else ()]
+        part = pdf.loc[idx]
+        x = part[coords].to_numpy(dtype=np.float64)
+        own = np.searchsorted(labels, part[label].to_numpy(dtype=np.int64))
+        own_d = np.zeros(len(part))
+        best_other = np.full(len(part), np.inf)
+        for lo in range(0, len(labels), chunk):
+            hi = min(len(labels), lo + chunk)
+            d2 = None
+            for j in range(x.shape[1]):
+                diff = x[:, j : j + 1] - means[None, lo:hi, j]
+                d2 = diff * diff if d2 is None else d2 + diff * diff
+            d2 = d2 + spreads[None, lo:hi]
+            mine = (own >= lo) & (own < hi)
+            rows = np.flatnonzero(mine)
+            own_d[rows] = d2[rows, own[rows] - lo]
+            d2[rows, own[rows] - lo] = np.inf
+            best_other = np.minimum(best_other, d2.min(axis=1))
+        n_own = sizes[own].astype(np.float64)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            a = n_own * own_d / (n_own - 1.0)
+            b = best_other
+            s = (b - a) / np.maximum(a, b)
+        s[(n_own <= 1) | ~np.isfinite(b) | ((a == 0) & (b == 0))] = 0.0
+        out[pdf.index.get_indexer(idx)] = s
+    return out

@@ -95,7 +95,11 @@ def pairwise_distances(centers: DataFrame, by: Sequence[str] = (), id_col: str =
     """Every pair of centres with left < right by id, with their Euclidean distance."""
     left = centers.select(*by, F.col(id_col).alias("left"), *[F.col(c).alias(f"_l_{c}") for c in coords])
     right = centers.select(*by, F.col(id_col).alias("right"), *[F.col(c).alias(f"_r_{c}") for c in coords])
-    pairs = left.join(bounded_broadcast(right), list(by)).filter(F.col("left") < F.col("right"))
+    if by:
+        pairs = left.join(bounded_broadcast(right), list(by))
+    else:
+        pairs = left.crossJoin(bounded_broadcast(right))
+    pairs = pairs.filter(F.col("left") < F.col("right"))
     d2 = squared_distance([F.col(f"_l_{c}") for c in coords], [F.col(f"_r_{c}") for c in coords])
     return pairs.select(*by, "left", "right", F.sqrt(d2).alias("distance"))
 

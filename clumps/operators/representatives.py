@@ -8,8 +8,7 @@ so no point or location is picked twice.
 
 All clusters advance together: each round is one broadcast join of the
 labelled points with the (small) table of chosen representatives folded to
-one array per cluster, and one grouped maximum. The chosen table is
-checkpointed every round, so the plan does not grow with the rounds.
+one array per cluster, and one grouped maximum with partial aggregation.
 """
 
 from __future__ import annotations
@@ -20,7 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clumps.functions.distance import squared_distance
-from clumps.session import bounded_broadcast, reliable_checkpoint
+from clumps.session import bounded_broadcast, collect_bounded
+
+# Largest representative table held on the driver between rounds.
+MAX_REPRESENTATIVES = 500_000
 
 
 def _keys(by: Sequence[str], label: str) -> list[str]:
@@ -56,11 +58,13 @@ def distance_to_representatives(
     label: str = "cluster",
     coords: Sequence[str] = ("x", "y"),
     by: Sequence[str] = (),
+    reps_are_small: bool = False,
 ) -> DataFrame:
     """Adds ``d2`` and ``distance`` to the nearest representative of the point's own cluster."""
     keys = _keys(by, label)
     folded = _fold(reps, keys, coords)
-    joined = labelled.join(bounded_broadcast(folded), keys)
+    side = F.broadcast(folded) if reps_are_small else bounded_broadcast(folded)
+    joined = labelled.join(side, keys)
     return joined.withColumn("d2", _nearest_rep_d2(coords)).drop("_reps").withColumn("distance", F.sqrt("d2"))
 
 
@@ -70,13 +74,14 @@ def farthest_points(
     label: str = "cluster",
     coords: Sequence[str] = ("x", "y"),
     by: Sequence[str] = (),
+    reps_are_small: bool = False,
 ) -> DataFrame:
     """Per cluster, the member farthest from its nearest representative (ties: largest point_id).
 
     Clusters whose members all sit at distance 0 give no row.
     """
     keys = _keys(by, label)
-    dist = distance_to_representatives(labelled, reps, label, coords, by)
+    dist = distance_to_representatives(labelled, reps, label, coords, by, reps_are_small)
     best = F.max(F.struct("distance", "point_id", *coords))
     return (
         dist.groupBy(*keys)
@@ -101,20 +106,29 @@ def scatter(
     """Up to ``n_reps`` farthest-first representatives per cluster.
 
     Returns ``by..., cluster, rank, point_id, coords..., distance`` where
-    distance is the one that won the pick (null for rank 0).
+    distance is the one that won the pick (null for rank 0). The chosen
+    representatives (at most n_reps per cluster) are held on the driver
+    between rounds under a size check, like the centres of a k-means fit,
+    so each round is one Spark job and the plan never grows.
     """
     if n_reps < 1:
         raise ValueError("n_reps must be at least 1")
+    spark = labelled.sparkSession
     keys = _keys(by, label)
     cols = [*keys, "rank", "point_id", *coords, "distance"]
-    reps = reliable_checkpoint(seed_representatives(labelled, label, coords, by).select(*cols))
+    seeds_df = seed_representatives(labelled, label, coords, by).select(*cols)
+    schema = seeds_df.schema
+    rows = collect_bounded(seeds_df, MAX_REPRESENTATIVES, "representatives")
     for rank in range(1, n_reps):
-        picks = farthest_points(labelled, reps, label, coords, by).withColumn("rank", F.lit(rank)).select(*cols)
-        picks = reliable_checkpoint(picks)
-        if picks.isEmpty():
+        reps = spark.createDataFrame(rows, schema)
+        picks = farthest_points(labelled, reps, label, coords, by, reps_are_small=True)
+        new = collect_bounded(picks.withColumn("rank", F.lit(rank)).select(*cols), MAX_REPRESENTATIVES, "representatives")
+        if not new:
             break
-        reps = reliable_checkpoint(reps.unionByName(picks))
-    return reps
+        rows = rows + new
+        if len(rows) > MAX_REPRESENTATIVES:
+            raise ValueError("too many representatives to hold on the driver")
+    return spark.createDataFrame(rows, schema)
 
 
 def shrink(reps: DataFrame, alpha: float = 0.2, label: str = "cluster", coords: Sequence[str] = ("x", "y"), by: Sequence[str] = ()) -> DataFrame:

@@ -29,7 +29,8 @@ from clumps.operators.linkage import DEFAULT_BLOCK_SIZE, single_linkage
 from clumps.operators.representatives import scatter, shrink
 from clumps.operators.sample import sample_points
 from clumps.operators.stats import cluster_report
-from clumps.session import persist, reliable_checkpoint
+from clumps.operators.representatives import MAX_REPRESENTATIVES
+from clumps.session import collect_bounded, persist
 
 
 @dataclass
@@ -95,7 +96,10 @@ def fit_cure(
     try:
         labelled = persist(cluster_sample(sample, k, coords, by, block_size, min_blocks))
         try:
-            reps = reliable_checkpoint(representatives_of(labelled, n_reps, alpha, coords, by))
+            moved = representatives_of(labelled, n_reps, alpha, coords, by)
+            reps = labelled.sparkSession.createDataFrame(
+                collect_bounded(moved, MAX_REPRESENTATIVES, "representatives"), moved.schema
+            )
         finally:
             labelled.unpersist()
     finally:
