@@ -15,7 +15,7 @@ rows and a window would put it in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clumps.functions.numbers import (
@@ -26,7 +26,7 @@ from clumps.functions.numbers import (
     strip_one_cr,
     trim_spaces_tabs,
 )
-from clumps.session import bounded_broadcast
+from clumps.session import bounded_broadcast, persist
 
 
 def current_versions(lines: DataFrame) -> DataFrame:
@@ -173,21 +173,32 @@ def late_files(lines: DataFrame, max_delay_days: float = 2.0) -> DataFrame:
 
 
 def read_point_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of every text file below ``path`` with their file and modification time.
+    """Lines of every text file below ``path``: file_path, modified_at, line_no, value.
 
-    Line numbers are positions within each file, found per file with a
-    window over the file's own lines (files are the unit the writer made).
+    Files are read with Spark's splittable line reader (only ``\n`` ends a
+    line, so carriage returns stay in the value), so a very large file is
+    spread over many tasks. Line numbers are rebuilt per input split: the
+    lines of the earlier splits of the same file (a small per-split count)
+    plus the line's position within its split, taken from the scan order.
     """
-    raw = spark.read.option("wholetext", "true").text(path).select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
-        F.col("value").alias("body"),
+    raw = (
+        spark.read.option("recursiveFileLookup", "true")
+        .text(path, lineSep="\n")
+        .select(
+            F.col("_metadata.file_path").alias("file_path"),
+            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("_pos"),
+            "value",
+        )
     )
-    parts = F.split(F.col("body"), "\n", -1)
-    lines = raw.select("file_path", "modified_at", F.size(parts).alias("n"), F.posexplode(parts).alias("pos", "value"))
-    # A final newline ends the last line; it does not start an empty one.
-    lines = lines.filter(~((F.col("pos") == F.col("n") - 1) & (F.col("value") == "")))
-    return lines.select("file_path", "modified_at", (F.col("pos") + 1).cast("bigint").alias("line_no"), "value")
+    raw = persist(raw)
+    splits = raw.groupBy("file_path", "block").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+    w = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))
+    lines = raw.join(bounded_broadcast(splits.select("file_path", "block", "_first", "_before")), ["file_path", "block"])
+    line_no = F.col("_before") + (F.col("_pos") - F.col("_first")) + F.lit(1)
+    return lines.select("file_path", "modified_at", line_no.cast("bigint").alias("line_no"), "value")
 
 
 def classify_label_lines(lines: DataFrame) -> DataFrame:
