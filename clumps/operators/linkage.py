@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from clumps.operators import kernels
 from clumps.session import bounded_broadcast
 
-DEFAULT_BLOCK_SIZE = 2048
+DEFAULT_BLOCK_SIZE = 8192
 _GROUP = "_group"
 
 

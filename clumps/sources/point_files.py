@@ -26,14 +26,16 @@ from clumps.functions.numbers import (
     strip_one_cr,
     trim_spaces_tabs,
 )
-from clumps.session import bounded_broadcast, persist
+from clumps.session import bounded_broadcast, persist, reliable_checkpoint
 
 
 def current_versions(lines: DataFrame) -> DataFrame:
     """Rows of the newest version of every file, repeated rows once."""
     latest = lines.groupBy("file_path").agg(F.max("modified_at").alias("modified_at"))
     current = lines.join(bounded_broadcast(latest), ["file_path", "modified_at"], "left_semi")
-    return current.dropDuplicates(["file_path", "line_no"])
+    # Rows equal in (file_path, modified_at, line_no) are copies, so a hash
+    # distinct over whole rows removes repeats without a sort.
+    return current.distinct()
 
 
 def classify_point_lines(lines: DataFrame) -> DataFrame:
@@ -43,51 +45,81 @@ def classify_point_lines(lines: DataFrame) -> DataFrame:
     trimmed of spaces and tabs, are finite decimal numbers; further fields
     are ignored. Reasons: 'too_few_fields' (no comma), 'not_finite' (a field
     spells NaN or an infinity), else 'not_a_number'.
+
+    The work is staged in three projections (fields, numbers, kind) so each
+    regular expression runs once per line.
     """
+    base = lines.columns
     line = strip_one_cr(F.col("value"))
-    fields = F.split(line, ",", -1)
-    f0 = trim_spaces_tabs(F.get(fields, 0))
-    f1 = trim_spaces_tabs(F.get(fields, 1))
-    has_two = F.size(fields) >= 2
-    x = parse_number(f0)
-    y = parse_number(f1)
-    blank = is_blank(line)
-    good = ~blank & has_two & x.isNotNull() & y.isNotNull()
-    kind = F.when(blank, "blank").when(good, "good").otherwise("bad")
+    staged = lines.select("*", line.alias("_line"))
+    fields = F.split(F.col("_line"), ",", -1)
+    staged = staged.select(
+        *base,
+        is_blank(F.col("_line")).alias("_blank"),
+        (F.size(fields) >= 2).alias("_two"),
+        trim_spaces_tabs(F.get(fields, 0)).alias("_f0"),
+        trim_spaces_tabs(F.get(fields, 1)).alias("_f1"),
+    )
+    staged = staged.select(
+        *base, "_blank", "_two", "_f0", "_f1", parse_number(F.col("_f0")).alias("_x"), parse_number(F.col("_f1")).alias("_y")
+    )
+    good = ~F.col("_blank") & F.col("_two") & F.col("_x").isNotNull() & F.col("_y").isNotNull()
+    staged = staged.select(*base, "_blank", "_two", "_f0", "_f1", "_x", "_y", good.alias("_good"))
+    kind = F.when(F.col("_blank"), "blank").when(F.col("_good"), "good").otherwise("bad")
     reason = (
-        F.when(blank | good, F.lit(None).cast("string"))
-        .when(~has_two, "too_few_fields")
-        .when(is_non_finite_word(f0) | is_non_finite_word(f1), "not_finite")
+        F.when(F.col("_blank") | F.col("_good"), F.lit(None).cast("string"))
+        .when(~F.col("_two"), "too_few_fields")
+        .when(is_non_finite_word(F.col("_f0")) | is_non_finite_word(F.col("_f1")), "not_finite")
         .otherwise("not_a_number")
     )
-    return lines.select(
-        "*",
+    return staged.select(
+        *base,
         kind.alias("kind"),
         reason.alias("reason"),
-        F.when(good, x).alias("x"),
-        F.when(good, y).alias("y"),
+        F.when(F.col("_good"), F.col("_x")).alias("x"),
+        F.when(F.col("_good"), F.col("_y")).alias("y"),
+    )
+
+
+def dense_file_ranks(files: DataFrame) -> DataFrame:
+    """Dense 0-based rank of every distinct ``file_path`` in byte order, computed distributed.
+
+    A range-partitioned sort puts the paths in order across partitions; the
+    rank is the partition's offset (a count per partition, collected) plus
+    the row's position in it. The small ranked table is checkpointed so a
+    recomputation can never shift the ranks.
+    """
+    spark = files.sparkSession
+    ordered = files.select("file_path").distinct().orderBy("file_path")
+    tagged = reliable_checkpoint(
+        ordered.select("file_path", F.spark_partition_id().alias("_p"), F.monotonically_increasing_id().alias("_m"))
     )
+    per = sorted(tagged.groupBy("_p").agg(F.count(F.lit(1)).alias("n"), F.min("_m").alias("m0")).collect(), key=lambda r: r["_p"])
+    offsets, total = [], 0
+    for r in per:
+        offsets.append((int(r["_p"]), total, int(r["m0"])))
+        total += int(r["n"])
+    off = spark.createDataFrame(offsets, "_p int, _off long, _m0 long")
+    return tagged.join(F.broadcast(off), "_p").select("file_path", (F.col("_off") + F.col("_m") - F.col("_m0")).alias("file_rank"))
 
 
 def line_ids(good: DataFrame) -> DataFrame:
     """Stable bigint ids ordered like (file_path, line_no).
 
-    Files are ranked densely by path (one row per file, ranked with a
-    distributed sort and ``zipWithIndex``), and the id packs the file rank
-    above the line number. The bit split is chosen from the data so that
-    ids never overflow; the same input always gives the same ids, and id
-    order is (file_path, line_no) order.
+    Files are ranked densely by path, and the id packs the file rank above
+    the line number. The bit split is chosen from the data so that ids never
+    overflow; the same input always gives the same ids, and id order is
+    (file_path, line_no) order.
     """
-    spark = good.sparkSession
-    stats = good.agg(F.max("line_no").alias("max_line"), F.count_distinct("file_path").alias("files")).first()
-    if stats is None or stats["files"] == 0:
+    ranked = dense_file_ranks(good)
+    files = ranked.count()
+    if files == 0:
         return good.withColumn("point_id", F.lit(None).cast("bigint")).limit(0)
-    line_bits = max(1, int(stats["max_line"]).bit_length())
-    file_bits = max(1, int(stats["files"] - 1).bit_length())
+    max_line = good.agg(F.max("line_no")).first()[0]
+    line_bits = max(1, int(max_line).bit_length())
+    file_bits = max(1, int(files - 1).bit_length())
     if line_bits + file_bits > 63:
         raise ValueError("too many files or lines to pack into 64-bit ids")
-    files = good.select("file_path").distinct().orderBy("file_path")
-    ranked = files.rdd.map(lambda r: r[0]).zipWithIndex().toDF("file_path string, file_rank long")
     ids = F.shiftleft(F.col("file_rank"), line_bits) + F.col("line_no")
     return good.join(bounded_broadcast(ranked), "file_path").withColumn("point_id", ids.cast("bigint")).drop("file_rank")
 
@@ -98,7 +130,9 @@ def parse_point_lines(lines: DataFrame, on_error: str = "drop") -> DataFrame:
     ``on_error='drop'`` leaves bad lines out; ``'fail'`` raises when any
     current line is bad, as a strict reader does.
     """
-    classified = classify_point_lines(current_versions(lines))
+    # Cached once: the good-line filter must not be pushed below the
+    # classification (it would run every regular expression twice).
+    classified = persist(classify_point_lines(current_versions(lines)))
     if on_error == "fail":
         bad = classified.filter(F.col("kind") == "bad").select("file_path", "line_no", "reason").limit(1).collect()
         if bad:
@@ -112,7 +146,7 @@ def parse_point_lines(lines: DataFrame, on_error: str = "drop") -> DataFrame:
 
 def read_points(lines: DataFrame, on_error: str = "drop") -> DataFrame:
     """Typed points with stable ids: point_id, file_path, line_no, x, y."""
-    good = parse_point_lines(lines, on_error)
+    good = persist(parse_point_lines(lines, on_error))
     return line_ids(good).select("point_id", "file_path", "line_no", "x", "y")
 
 
