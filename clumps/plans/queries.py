@@ -741,3 +741,20 @@ def label_files_stream(spark: SparkSession, folder: str) -> DataFrame:
     out, ckpt = _stream_dirs(spark, "label-files")
     jobs.run_to_end(jobs.ingest_lines(jobs.stream_table(spark, folder, "point_lines"), out, ckpt, reps=reps))
     return jobs.current_lines(spark, out).filter(F.col("kind") == "good").select("file_path", "line_no", "cluster")
+
+
+# ------------------------------------------------------ added analyses
+
+
+def cure_report_by_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """Per data set and CURE cluster (fitted within the data set): size, centroid, squared error."""
+    pts = load_usable_points(spark, folder, ("dataset",)).filter(F.col("dataset").isNotNull())
+    model = fit_cure(pts, K, N_REPS, ALPHA, 0.02, SEED, by=("dataset",))
+    labelled = model.transform(pts).filter(F.col("cluster").isNotNull())
+    return cluster_report(labelled, "cluster", by=("dataset",)).select("dataset", "cluster", "size", "x", "y", "sse")
+
+
+def mst_edges_by_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """Minimum spanning tree of each data set's 1% hash sample, edges ranked from the heaviest."""
+    pts = _sampled(spark, folder, ("dataset",)).filter(F.col("dataset").isNotNull())
+    return spanning_tree(pts, by=("dataset",)).select("dataset", "src", "dst", "d2", "rank")
