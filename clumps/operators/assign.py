@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clumps.functions.distance import squared_distance, squared_distance_to_literal
-from clumps.session import bounded_broadcast, collect_bounded
+from clumps.session import bounded_broadcast, broadcast_rows, collect_bounded
 
 # Largest model (rows x dimensions) turned into literal or wide expressions.
 EXPRESSION_MODEL_LIMIT = 1024
@@ -172,7 +172,8 @@ def assign_with_model(
     if plan == "wide":
         wide, width = wide_model_frame(spark, model, by, by_types, coords)
         if by:
-            joined = points.join(bounded_broadcast(wide), list(by), "left")
+            row_bytes = 16 * (len(by) + width * (len(coords) + 1))
+            joined = points.join(broadcast_rows(wide, len(model), row_bytes), list(by), "left")
         else:
             joined = points.crossJoin(F.broadcast(wide))
         return _finish(joined, keep, nearest_wide(coords, width), out_id, out_d2)
@@ -180,16 +181,17 @@ def assign_with_model(
         rows = [(*key, int(i), *pt) for key, centres in model.items() for i, pt in centres]
         fields = [f"`{b}` {by_types[b]}" for b in by] + ["id bigint"] + [f"`{c}` double" for c in coords]
         mdf = spark.createDataFrame(rows, ", ".join(fields))
-        return _assign_array(points, mdf, coords, "id", out_id, by, out_d2, keep)
+        return _assign_array(points, mdf, coords, "id", out_id, by, out_d2, keep, known_rows=len(rows))
     raise ValueError(f"unknown plan {plan!r}")
 
 
-def _assign_array(points, model, coords, id_col, out_id, by, out_d2, keep) -> DataFrame:
+def _assign_array(points, model, coords, id_col, out_id, by, out_d2, keep, known_rows: int | None = None) -> DataFrame:
     folded = model.groupBy(*by).agg(
         F.collect_list(F.struct(F.col(id_col).cast("bigint").alias("id"), *[F.col(c) for c in coords])).alias("_model")
     )
     if by:
-        joined = points.join(bounded_broadcast(folded), list(by), "left")
+        side = bounded_broadcast(folded) if known_rows is None else broadcast_rows(folded, known_rows, 16 * (len(coords) + 2))
+        joined = points.join(side, list(by), "left")
     else:
         joined = points.crossJoin(F.broadcast(folded))
     return _finish(joined, keep, nearest_in_array(coords, "_model"), out_id, out_d2)

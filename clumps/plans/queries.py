@@ -45,7 +45,7 @@ from clumps.operators.sample import sample_points as sample_op
 from clumps.operators.stats import cluster_report, centroids
 from clumps.plans.cure import fit_cure
 from clumps.plans.hybrid import fit_hybrid
-from clumps.session import bounded_broadcast, persist, scratch_path
+from clumps.session import bounded_broadcast, broadcast_rows, persist, scratch_path
 from clumps.sources import point_files as pf
 from clumps.sources.tables import (
     current_tags,
@@ -126,7 +126,7 @@ def cure_sse_grid(spark: SparkSession, folder: str) -> DataFrame:
     )
     combos = moved.select("k", "alpha").distinct()
     labelled_all = assign_nearest(
-        pts.crossJoin(bounded_broadcast(combos)), moved.withColumn("_rep", F.col("cluster")), ("x", "y"), "_rep", "cluster", by=("k", "alpha")
+        pts.crossJoin(broadcast_rows(combos, len(ks) * len(alphas))), moved.withColumn("_rep", F.col("cluster")), ("x", "y"), "_rep", "cluster", by=("k", "alpha")
     )
     report = cluster_report(labelled_all, "cluster", by=("k", "alpha"))
     totals = report.groupBy("k", "alpha").agg(F.count(F.lit(1)).alias("clusters"), F.sum("sse").alias("sse"))

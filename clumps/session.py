@@ -17,9 +17,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest number of rows a side may have to be broadcast without a check
-# of the data (model tables: centres, representatives, cluster statistics).
-BROADCAST_ROW_LIMIT = 200_000
+# Largest estimated size of a side that is broadcast to every executor.
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -58,14 +57,29 @@ def persist(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows.
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of a DataFrame's optimized plan (no job is run)."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
 
-    Larger inputs are returned untouched, so the planner falls back to a
-    shuffle join instead of shipping an unbounded table to every executor.
+
+def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Broadcast ``df`` only when its estimated size is at most ``max_bytes``.
+
+    The estimate comes from the optimizer (file sizes, row counts of local
+    tables, aggregate bounds) and costs no job. Anything larger, or of
+    unknown size, is left as a regular join: adaptive execution then picks a
+    broadcast at runtime only if the real shuffled size turns out small.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    size = estimated_bytes(df)
+    return F.broadcast(df) if size is not None and size <= max_bytes else df
+
+
+def broadcast_rows(df: DataFrame, rows: int, row_bytes: int = 64, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Broadcast a table built on the driver whose row count is known exactly."""
+    return F.broadcast(df) if rows * row_bytes <= max_bytes else df
 
 
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
