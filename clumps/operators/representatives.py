@@ -17,6 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from clumps.functions.distance import squared_distance
 from clumps.session import bounded_broadcast, collect_bounded
@@ -81,10 +82,16 @@ def farthest_points(
     Clusters whose members all sit at distance 0 give no row.
     """
     keys = _keys(by, label)
-    dist = distance_to_representatives(labelled, reps, label, coords, by, reps_are_small)
+    folded = _fold(reps, keys, coords)
+    side = F.broadcast(folded) if reps_are_small else bounded_broadcast(folded)
+    return _farthest_from_folded(labelled, side, keys, coords)
+
+
+def _farthest_from_folded(labelled: DataFrame, folded: DataFrame, keys: list[str], coords: Sequence[str]) -> DataFrame:
+    joined = labelled.join(folded, keys).withColumn("distance", F.sqrt(_nearest_rep_d2(coords)))
     best = F.max(F.struct("distance", "point_id", *coords))
     return (
-        dist.groupBy(*keys)
+        joined.groupBy(*keys)
         .agg(best.alias("_f"))
         .select(
             *keys,
@@ -119,9 +126,17 @@ def scatter(
     seeds_df = seed_representatives(labelled, label, coords, by).select(*cols)
     schema = seeds_df.schema
     rows = collect_bounded(seeds_df, MAX_REPRESENTATIVES, "representatives")
+    key_fields = [schema[k] for k in keys]
+    rep_type = ArrayType(StructType([StructField(c, DoubleType()) for c in coords]))
+    folded_schema = StructType(key_fields + [StructField("_reps", rep_type)])
     for rank in range(1, n_reps):
-        reps = spark.createDataFrame(rows, schema)
-        picks = farthest_points(labelled, reps, label, coords, by, reps_are_small=True)
+        # Fold the chosen representatives per cluster on the driver: the
+        # table is small and already here, so no shuffle is needed for it.
+        folded: dict = {}
+        for r in rows:
+            folded.setdefault(tuple(r[k] for k in keys), []).append(tuple(float(r[c]) for c in coords))
+        reps = spark.createDataFrame([(*key, pts) for key, pts in folded.items()], folded_schema)
+        picks = _farthest_from_folded(labelled, F.broadcast(reps), keys, coords)
         new = collect_bounded(picks.withColumn("rank", F.lit(rank)).select(*cols), MAX_REPRESENTATIVES, "representatives")
         if not new:
             break
