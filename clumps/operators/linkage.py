@@ -65,6 +65,15 @@ def _with_blocks(points: DataFrame, keys: list[str], block_size: int, min_blocks
     )
 
 
+def _finite(points: DataFrame, coords: Sequence[str]) -> DataFrame:
+    """Only points whose every coordinate is a finite double take part."""
+    pred = None
+    for c in coords:
+        p = F.col(c).isNotNull() & ~F.isnan(c) & (F.abs(F.col(c)) != F.lit(float("inf")))
+        pred = p if pred is None else pred & p
+    return points.filter(pred)
+
+
 def _prepare(points: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
     if by:
         return points, list(by)
@@ -79,7 +88,7 @@ def candidate_edges(
     min_blocks: int = 1,
 ) -> DataFrame:
     """Union of block-pair spanning trees: a superset of each group's spanning tree."""
-    pts, keys = _prepare(points.select(*by, "point_id", *coords), by)
+    pts, keys = _prepare(_finite(points.select(*by, "point_id", *coords), coords), by)
     paired = _with_blocks(pts, keys, block_size, min_blocks)
     key_fields = ", ".join(f"`{k}` {_spark_type(pts, k)}" for k in keys)
     schema = f"{key_fields}, src bigint, dst bigint, d2 double"
@@ -92,7 +101,7 @@ def candidate_edges(
 
 
 def _tree_step(points: DataFrame, coords, by, block_size, min_blocks, k: int, mode: str) -> DataFrame:
-    pts, keys = _prepare(points.select(*by, "point_id", *coords), by)
+    pts, keys = _prepare(_finite(points.select(*by, "point_id", *coords), coords), by)
     edges = candidate_edges(points, coords, by, block_size, min_blocks)
     key_fields = ", ".join(f"`{k_}` {_spark_type(pts, k_)}" for k_ in keys)
     if mode == "edges":
@@ -129,7 +138,7 @@ def single_linkage(
     if require_k is None:
         require_k = not by
     if require_k:
-        n = points.count()
+        n = _finite(points, coords).count()
         if n < k:
             raise ValueError(f"single linkage needs at least k={k} points, got {n}")
     return _tree_step(points, coords, by, block_size, min_blocks, k, "labels")

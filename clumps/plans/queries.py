@@ -138,8 +138,9 @@ def cure_sse_grid(spark: SparkSession, folder: str) -> DataFrame:
 
 def cure_report_planted(spark: SparkSession, folder: str) -> DataFrame:
     """CURE report on five planted blobs derived from orders (known answer: one cluster per blob)."""
-    pts = planted_points(read_table(spark, folder, "orders"))
-    n = pts.count()
+    orders = read_table(spark, folder, "orders")
+    pts = planted_points(orders)
+    n = orders.count()
     fraction = {1_500: 0.05, 15_000: 0.01, 150_000: 0.002}.get(n, 0.002)
     model = fit_cure(pts, K, N_REPS, ALPHA, fraction, SEED)
     return model.report(pts).select("cluster", "size", "x", "y", "sse")

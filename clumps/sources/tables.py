@@ -99,12 +99,14 @@ def planted_points(orders: DataFrame) -> DataFrame:
     g = F.col("o_orderkey") % 5
     x = F.lit(20) * g + (F.col("o_custkey") % 97) / F.lit(16)
     y = F.lit(15) * ((g * g) % 5) + (F.col("o_orderkey") % 89) / F.lit(16)
-    return orders.select(
+    pts = orders.select(
         F.col("o_orderkey").alias("point_id"),
         x.cast("double").alias("x"),
         y.cast("double").alias("y"),
         g.alias("g"),
     )
+    # An order without a customer key has no x: it is not a usable point.
+    return pts.filter(usable(pts))
 
 
 def price_date_points(orders: DataFrame, extra: Sequence[str] = ()) -> DataFrame:

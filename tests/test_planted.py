@@ -27,3 +27,15 @@ def test_planted_report_values(spark, data_dir):
     assert rows[14]["sse"] == pytest.approx(16696.64, abs=1e-2)
     assert rows[920]["x"] == pytest.approx(2.9231, abs=1e-4)
     assert rows[920]["sse"] == pytest.approx(16879.41, abs=1e-2)
+
+
+def test_planted_blobs_with_missing_keys(spark, data_dir):
+    folder = os.path.join(data_dir, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd-rows folder")
+    rows = q.cure_report_planted(spark, folder).collect()
+    usable = spark.read.parquet(os.path.join(folder, "orders.parquet")).filter("o_custkey IS NOT NULL").count()
+    assert len(rows) == 5
+    assert sum(r["size"] for r in rows) == usable
+    # One cluster per planted group: centroids sit 20 apart in x.
+    assert sorted(round(r["x"] / 20) for r in rows) == [0, 1, 2, 3, 4]
