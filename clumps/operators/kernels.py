@@ -157,11 +157,27 @@ def cut_labels(ids: np.ndarray, lo: np.ndarray, hi: np.ndarray, k: int) -> np.nd
 
 
 def block_pair_mst(pdf: pd.DataFrame, coords: list[str], keys: list[str]) -> pd.DataFrame:
-    """Tree edges of the points of one block pair, tagged with the group keys."""
+    """Tree edges of the points of one block pair, tagged with the group and pair keys."""
     lo, hi, w = prim_mst(pdf["point_id"].to_numpy(), pdf[coords].to_numpy(dtype=np.float64))
     out = pd.DataFrame({"src": lo, "dst": hi, "d2": w})
-    for key in keys:
-        out.insert(len(out.columns) - 3, key, pdf[key].iloc[0] if len(pdf) else None)
+    for i, key in enumerate(keys):
+        out.insert(i, key, pdf[key].iloc[0] if len(pdf) else None)
+    return out
+
+
+def edge_forest(edges: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
+    """Minimum spanning forest of one group of candidate edges (a reduction step).
+
+    An edge left out closes a cycle in which it is the heaviest, so it is in
+    no minimum spanning tree of any superset: the forest keeps every tree edge.
+    """
+    lo = edges["src"].to_numpy(dtype=np.int64)
+    hi = edges["dst"].to_numpy(dtype=np.int64)
+    w = edges["d2"].to_numpy(dtype=np.float64)
+    _, flo, fhi, fw = kruskal(np.concatenate([lo, hi]), lo, hi, w)
+    out = pd.DataFrame({"src": flo, "dst": fhi, "d2": fw})
+    for i, key in enumerate(keys):
+        out.insert(i, key, edges[key].iloc[0] if len(edges) else None)
     return out
 
 

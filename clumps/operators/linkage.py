@@ -33,9 +33,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clumps.operators import kernels
-from clumps.session import bounded_broadcast
+from clumps.session import bounded_broadcast, persist
 
 DEFAULT_BLOCK_SIZE = 8192
+# Block pairs merged per reduction level of the candidate edges.
+DEFAULT_FANOUT = 4
 _GROUP = "_group"
 
 
@@ -43,11 +45,13 @@ def _spark_type(df: DataFrame, name: str) -> str:
     return df.schema[name].dataType.simpleString()
 
 
-def _with_blocks(points: DataFrame, keys: list[str], block_size: int, min_blocks: int) -> DataFrame:
+def _with_blocks(points: DataFrame, keys: list[str], block_size: int, min_blocks: int) -> tuple[DataFrame, int]:
+    """Points copied to each block pair they belong to, and the largest block count of any group."""
     counts = points.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     blocks = F.greatest(F.lit(min_blocks), F.ceil(F.col("_n") / F.lit(float(block_size)))).cast("int")
     counts = counts.select(*keys, F.least(blocks, F.col("_n").cast("int")).alias("_B"))
-    counts = counts.select(*keys, F.greatest(F.col("_B"), F.lit(1)).alias("_B"))
+    counts = persist(counts.select(*keys, F.greatest(F.col("_B"), F.lit(1)).alias("_B")))
+    most = counts.agg(F.max("_B")).first()[0] or 1
     with_b = points.join(bounded_broadcast(counts), keys)
     block = F.pmod(F.xxhash64(F.col("point_id")), F.col("_B").cast("long")).cast("int")
     with_b = with_b.withColumn("_blk", block)
@@ -59,10 +63,11 @@ def _with_blocks(points: DataFrame, keys: list[str], block_size: int, min_blocks
             lambda j: F.struct(F.least(j, F.col("_blk")).alias("bi"), F.greatest(j, F.col("_blk")).alias("bj")),
         )
     )
-    return with_b.withColumn("_pair", F.explode(pairs)).select(
+    out = with_b.withColumn("_pair", F.explode(pairs)).select(
         *keys, "point_id", *[c for c in with_b.columns if c not in (*keys, "point_id", "_B", "_blk")],
         F.col("_pair.bi").alias("_bi"), F.col("_pair.bj").alias("_bj"),
     )
+    return out, int(most)
 
 
 def _finite(points: DataFrame, coords: Sequence[str]) -> DataFrame:
@@ -86,23 +91,42 @@ def candidate_edges(
     by: Sequence[str] = (),
     block_size: int = DEFAULT_BLOCK_SIZE,
     min_blocks: int = 1,
+    fanout: int = DEFAULT_FANOUT,
 ) -> DataFrame:
-    """Union of block-pair spanning trees: a superset of each group's spanning tree."""
+    """A superset of each group's spanning tree, reduced to a few forests per group.
+
+    Block-pair trees are merged level by level: pairs of blocks are grouped
+    into pairs of super-blocks of ``fanout`` blocks each, and every group
+    keeps only its minimum spanning forest, until one super-block pair is
+    left per group. No task ever holds more than about ``fanout`` times the
+    points of the blocks it covers in edges.
+    """
     pts, keys = _prepare(_finite(points.select(*by, "point_id", *coords), coords), by)
-    paired = _with_blocks(pts, keys, block_size, min_blocks)
+    paired, blocks = _with_blocks(pts, keys, block_size, min_blocks)
     key_fields = ", ".join(f"`{k}` {_spark_type(pts, k)}" for k in keys)
-    schema = f"{key_fields}, src bigint, dst bigint, d2 double"
+    schema = f"{key_fields}, _bi int, _bj int, src bigint, dst bigint, d2 double"
     coord_list = list(coords)
+    pair_keys = [*keys, "_bi", "_bj"]
 
     def run(pdf):
-        return kernels.block_pair_mst(pdf, coord_list, keys)
+        return kernels.block_pair_mst(pdf, coord_list, pair_keys)
+
+    edges = paired.groupBy(*pair_keys).applyInPandas(run, schema=schema)
+    span = blocks
+    while span > fanout:
+        edges = edges.withColumn("_bi", (F.col("_bi") / fanout).cast("int")).withColumn("_bj", (F.col("_bj") / fanout).cast("int"))
+
+        def reduce(pdf):
+            return kernels.edge_forest(pdf, pair_keys)
 
-    return paired.groupBy(*keys, "_bi", "_bj").applyInPandas(run, schema=schema)
+        edges = edges.groupBy(*pair_keys).applyInPandas(reduce, schema=schema)
+        span = math.ceil(span / fanout)
+    return edges.drop("_bi", "_bj")
 
 
-def _tree_step(points: DataFrame, coords, by, block_size, min_blocks, k: int, mode: str) -> DataFrame:
+def _tree_step(points: DataFrame, coords, by, block_size, min_blocks, k, mode: str, fanout: int = DEFAULT_FANOUT) -> DataFrame:
     pts, keys = _prepare(_finite(points.select(*by, "point_id", *coords), coords), by)
-    edges = candidate_edges(points, coords, by, block_size, min_blocks)
+    edges = candidate_edges(points, coords, by, block_size, min_blocks, fanout)
     key_fields = ", ".join(f"`{k_}` {_spark_type(pts, k_)}" for k_ in keys)
     if mode == "edges":
         schema = f"{key_fields}, src bigint, dst bigint, d2 double, rank bigint"
@@ -127,6 +151,7 @@ def single_linkage(
     block_size: int = DEFAULT_BLOCK_SIZE,
     min_blocks: int = 1,
     require_k: bool | None = None,
+    fanout: int = DEFAULT_FANOUT,
 ) -> DataFrame:
     """Single-linkage labels cut at k clusters: ``by..., point_id, cluster``.
 
@@ -141,7 +166,7 @@ def single_linkage(
         n = _finite(points, coords).count()
         if n < k:
             raise ValueError(f"single linkage needs at least k={k} points, got {n}")
-    return _tree_step(points, coords, by, block_size, min_blocks, k, "labels")
+    return _tree_step(points, coords, by, block_size, min_blocks, k, "labels", fanout)
 
 
 def spanning_tree(
@@ -150,9 +175,10 @@ def spanning_tree(
     by: Sequence[str] = (),
     block_size: int = DEFAULT_BLOCK_SIZE,
     min_blocks: int = 1,
+    fanout: int = DEFAULT_FANOUT,
 ) -> DataFrame:
     """Minimum spanning tree edges ``by..., src, dst, d2, rank`` (rank 1 = heaviest)."""
-    return _tree_step(points, coords, by, block_size, min_blocks, 1, "edges")
+    return _tree_step(points, coords, by, block_size, min_blocks, 1, "edges", fanout)
 
 
 def single_linkage_multi(

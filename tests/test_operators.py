@@ -177,11 +177,21 @@ def test_distributed_mst_matches_brute_force(spark, seed):
     xs, ys = rng.integers(0, 8, 150), rng.integers(0, 8, 150)
     pts = points_df(spark, xs, ys, start_id=100, parts=4)
     _, blo, bhi, bw = brute_mst(np.arange(100, 250), np.c_[xs, ys].astype(float))
-    for mb in [1, 4]:
-        tree = linkage.spanning_tree(pts, min_blocks=mb).orderBy(F.col("rank").desc()).collect()
+    for mb, fanout in [(1, 4), (4, 4), (20, 2)]:
+        tree = linkage.spanning_tree(pts, min_blocks=mb, fanout=fanout).orderBy(F.col("rank").desc()).collect()
         assert [(r["src"], r["dst"], r["d2"]) for r in tree] == list(zip(blo.tolist(), bhi.tolist(), bw.tolist()))
 
 
+def test_reduction_levels_keep_labels_by_group(spark):
+    rng = np.random.default_rng(11)
+    pts = points_df(spark, rng.integers(0, 9, 200), rng.integers(0, 9, 200), parts=3).withColumn(
+        "g", (F.col("point_id") % 3).cast("string")
+    )
+    base = sorted(tuple(r) for r in linkage.single_linkage(pts, 4, by=("g",)).collect())
+    deep = sorted(tuple(r) for r in linkage.single_linkage(pts, 4, by=("g",), min_blocks=16, fanout=2).collect())
+    assert base == deep
+
+
 def test_hash_sample_is_partition_invariant_and_nested(spark):
     pts = points_df(spark, list(range(2000)))
     a = {r["point_id"] for r in sample_points(pts, 0.1, 1).collect()}
