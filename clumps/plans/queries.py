@@ -759,3 +759,25 @@ def mst_edges_by_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Minimum spanning tree of each data set's 1% hash sample, edges ranked from the heaviest."""
     pts = _sampled(spark, folder, ("dataset",)).filter(F.col("dataset").isNotNull())
     return spanning_tree(pts, by=("dataset",)).select("dataset", "src", "dst", "d2", "rank")
+
+
+def hybrid_report_by_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """The hybrid method fitted per data set at once: merged centres with their points and squared error."""
+    pts = persist(load_usable_points(spark, folder, ("dataset",)).filter(F.col("dataset").isNotNull()))
+    model = fit_kmeans(pts, K * OVERSEGMENT, HYBRID_MAX_ITER, 0.0, SEED, by=("dataset",))
+    centres = spark.createDataFrame(
+        [(ds, cid, *pt) for (ds,), cs in model.items() for cid, pt in cs],
+        "dataset string, center_id bigint, x double, y double",
+    )
+    merged = merge_centers_op(centres, K, by=("dataset",)).select("dataset", "center_id", "x", "y")
+    merged = spark.createDataFrame(merged.collect(), merged.schema)
+    near = assign_nearest(pts, merged, by=("dataset",))
+    stats = near.groupBy("dataset", "center_id").agg(F.count(F.lit(1)).alias("size"), F.sum("d2").alias("sse"))
+    return merged.join(stats, ["dataset", "center_id"], "left").select(
+        "dataset",
+        F.col("center_id").alias("cluster"),
+        "x",
+        "y",
+        F.coalesce("size", F.lit(0)).cast("bigint").alias("size"),
+        F.coalesce("sse", F.lit(0.0)).alias("sse"),
+    )

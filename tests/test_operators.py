@@ -208,3 +208,16 @@ def test_pairs_exclude_by_id_only(spark):
     assert pairs == {(0, 1): 0.0, (0, 2): 5.0, (1, 2): 5.0}
     best = merge.closest_pair(centres).first()
     assert (best["left"], best["right"], best["distance"]) == (0, 1, 0.0)
+
+
+def test_grouped_kmeans_equals_separate_fits(spark):
+    from clumps.operators.kmeans import fit_kmeans
+
+    rng = np.random.default_rng(2)
+    pts = points_df(spark, rng.normal(0, 5, 400).round(2), rng.normal(0, 5, 400).round(2), parts=4).withColumn(
+        "g", F.when(F.col("point_id") % 2 == 0, "even").otherwise("odd")
+    )
+    together = fit_kmeans(pts, 4, 30, 0.0, 1, by=("g",))
+    for g in ("even", "odd"):
+        alone = fit_kmeans(pts.filter(F.col("g") == g).drop("g"), 4, 30, 0.0, 1)
+        assert together[(g,)] == alone[()]
