@@ -54,3 +54,11 @@ def nearest_report(assigned: DataFrame, label: str = "center_id", coords: Sequen
         F.sum("d2").alias("sse"),
         *[F.avg(c).alias(f"mean_{c}") for c in coords],
     )
+
+
+def cost(points: DataFrame, centers: DataFrame, coords: Sequence[str] = ("x", "y"), id_col: str = "center_id") -> float:
+    """K-means cost: the sum over points of the squared distance to the nearest centre."""
+    from clumps.operators.assign import assign_nearest
+
+    total = assign_nearest(points, centers, coords, id_col).agg(F.sum("d2")).first()[0]
+    return float(total) if total is not None else 0.0

@@ -147,3 +147,14 @@ def vector_points(embeddings: DataFrame) -> tuple[DataFrame, list[str]]:
         "point_id", *[F.col("v").getItem(i).alias(n) for i, n in enumerate(names)]
     )
     return pts, names
+
+
+def to_points(df: DataFrame, id_col: str, cols: Sequence[str]) -> DataFrame:
+    """Pack numeric columns into one ``features`` array per row: point_id, features."""
+    return df.select(F.col(id_col).alias("point_id"), F.array(*[F.col(c).cast("double") for c in cols]).alias("features"))
+
+
+def to_columns(points: DataFrame, names: Sequence[str], features: str = "features") -> DataFrame:
+    """Unpack a ``features`` array into one double column per name (the operators' layout)."""
+    keep = [c for c in points.columns if c != features]
+    return points.select(*keep, *[F.col(features).getItem(i).alias(n) for i, n in enumerate(names)])

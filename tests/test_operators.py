@@ -221,3 +221,14 @@ def test_grouped_kmeans_equals_separate_fits(spark):
     for g in ("even", "odd"):
         alone = fit_kmeans(pts.filter(F.col("g") == g).drop("g"), 4, 30, 0.0, 1)
         assert together[(g,)] == alone[()]
+
+
+def test_features_round_trip_and_cost(spark):
+    from clumps.sources.tables import to_columns, to_points
+
+    df = spark.createDataFrame([(1, 1, 2.5), (2, 3, -1.0)], "k long, a int, b double")
+    pts = to_points(df, "k", ["a", "b"])
+    assert [r["features"] for r in pts.orderBy("point_id").collect()] == [[1.0, 2.5], [3.0, -1.0]]
+    cols = to_columns(pts, ["x", "y"])
+    centres = spark.createDataFrame([(0, 0.0, 0.0)], "center_id long, x double, y double")
+    assert stats.cost(cols, centres) == pytest.approx(1 + 6.25 + 9 + 1)
