@@ -119,7 +119,7 @@ def cure_sse_grid(spark: SparkSession, folder: str) -> DataFrame:
     grid = spark.createDataFrame([(a,) for a in alphas], "alpha double")
     # The shrink factor varies per row, so the move is written out here.
     means = reps.groupBy("k", "cluster").agg(F.avg("x").alias("mx"), F.avg("y").alias("my"))
-    moved = reps.crossJoin(grid).join(means, ["k", "cluster"]).select(
+    moved = reps.crossJoin(broadcast_rows(grid, len(alphas))).join(means, ["k", "cluster"]).select(
         "k", "alpha", "cluster", "rank", "point_id",
         (F.col("x") + F.col("alpha") * (F.col("mx") - F.col("x"))).alias("x"),
         (F.col("y") + F.col("alpha") * (F.col("my") - F.col("y"))).alias("y"),
