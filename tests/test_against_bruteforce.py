@@ -122,3 +122,16 @@ def test_silhouette_by_labels_exact(spark, folder, pts):
         b = min(dd[lab == c].mean() for c in labels if c != lab[i])
         s[i] = 0.0 if a == b == 0 else (b - a) / max(a, b)
     assert got[tagger] == pytest.approx(float(s.mean()), rel=1e-6)
+
+
+def test_cure_sse_grid_points(spark, folder, pts):
+    grid = {(r["k"], r["alpha"]): (r["clusters"], r["sse"]) for r in q.cure_sse_grid(spark, folder).collect()}
+    assert len(grid) == 36
+    for k, alpha in [(3, 0.5), (5, 0.2)]:
+        _, labels = bf.cure(pts, k=k, alpha=alpha)
+        df = pts.assign(cluster=pts["point_id"].map(labels))
+        sse = 0.0
+        for _, g in df.groupby("cluster"):
+            sse += float(((g["x"] - g["x"].mean()) ** 2 + (g["y"] - g["y"].mean()) ** 2).sum())
+        assert grid[(k, alpha)][0] == df["cluster"].nunique()
+        assert grid[(k, alpha)][1] == pytest.approx(sse, rel=1e-9)
