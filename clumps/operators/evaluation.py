@@ -49,7 +49,9 @@ def adjusted_rand_index(table: DataFrame, a: str, b: str, by: Sequence[str] = ()
         joined = joined.join(rb, [F.col(k).eqNullSafe(F.col(f"_b_{k}")) for k in by])
     else:
         joined = s.crossJoin(ra).crossJoin(rb)
-    e = F.col("A") * F.col("B") / _pairs(F.col("n"))
+    # A group of one point has no pairs; guard the division (ANSI mode raises on it).
+    total = _pairs(F.col("n"))
+    e = F.when(total == 0, F.lit(0.0)).otherwise(F.col("A") * F.col("B") / total)
     m = (F.col("A") + F.col("B")) / F.lit(2.0)
     ari = F.when(m == e, F.lit(1.0)).otherwise((F.col("S") - e) / (m - e))
     return joined.select(*by, F.col("n").alias("points"), ari.alias("ari"))

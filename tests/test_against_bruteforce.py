@@ -135,3 +135,63 @@ def test_cure_sse_grid_points(spark, folder, pts):
             sse += float(((g["x"] - g["x"].mean()) ** 2 + (g["y"] - g["y"].mean()) ** 2).sum())
         assert grid[(k, alpha)][0] == df["cluster"].nunique()
         assert grid[(k, alpha)][1] == pytest.approx(sse, rel=1e-9)
+
+
+def test_kmeans_by_dataset(spark, folder, pts):
+    got = {}
+    for r in q.kmeans_by_dataset(spark, folder).collect():
+        got.setdefault(r["dataset"], []).append((r["center_id"], r["x"], r["y"], r["size"], r["cost"]))
+    named = pts[pts["dataset"].notna()]
+    assert set(got) == set(named["dataset"])
+    for ds, g in named.groupby("dataset"):
+        centres, pick, dist = bf.kmeans(g.reset_index(drop=True), min(5, len(g)), 20, 1e-4)
+        rows = sorted(got[ds])
+        assert np.allclose([r[1:3] for r in rows], centres, rtol=1e-12)
+        assert [r[3] for r in rows] == np.bincount(pick, minlength=len(centres)).tolist()
+        assert rows[0][4] == pytest.approx(float(dist.sum()), rel=1e-9)
+
+
+def test_single_linkage_by_group(spark, folder, pts):
+    got = {r["point_id"]: r["cluster"] for r in q.single_linkage_by_group(spark, folder).collect()}
+    want = {}
+    s = bf.sample(pts, 0.01)
+    for _, g in s[s["dataset"].notna()].groupby("dataset"):
+        want.update(bf.single_linkage(g["point_id"].tolist(), g[["x", "y"]].to_numpy(dtype=float), 5))
+    assert got == want
+
+
+def test_cure_by_dataset(spark, folder, pts):
+    got = {r["point_id"]: r["cluster"] for r in q.cure_by_dataset(spark, folder).collect()}
+    named = pts[pts["dataset"].notna()]
+    want = {}
+    for _, g in named.groupby("dataset"):
+        g = g.reset_index(drop=True)
+        if len(bf.sample(g, 0.02)) == 0:
+            want.update({p: None for p in g["point_id"]})
+            continue
+        _, labels = bf.cure(g, fraction=0.02)
+        want.update(labels)
+    assert got == want
+
+
+def test_adjusted_rand_index_overall(spark, folder, pts):
+    _, labels = bf.cure(pts)
+    tags = bf.table(folder, "point_tags").sort_values("tagged_at").drop_duplicates(["point_id", "tagger"], keep="last")
+    truth = tags[(tags["tagger"] == "truth") & tags["cluster"].notna()].set_index("point_id")["cluster"]
+    df = pts[pts["point_id"].isin(truth.index)].copy()
+    df["a"] = df["point_id"].map(labels)
+    df["b"] = df["point_id"].map(truth)
+
+    def c2(m):
+        return m * (m - 1) / 2.0
+
+    n = len(df)
+    s = sum(c2(v) for v in df.groupby(["a", "b"]).size())
+    ra = sum(c2(v) for v in df.groupby("a").size())
+    rb = sum(c2(v) for v in df.groupby("b").size())
+    e = ra * rb / c2(n)
+    m = (ra + rb) / 2.0
+    want = 1.0 if m == e else (s - e) / (m - e)
+    got = {r["scope"]: (r["points"], r["ari"]) for r in q.adjusted_rand_index(spark, folder).collect()}
+    assert got["all"][0] == n
+    assert got["all"][1] == pytest.approx(want, rel=1e-9)

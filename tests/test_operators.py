@@ -232,3 +232,13 @@ def test_features_round_trip_and_cost(spark):
     cols = to_columns(pts, ["x", "y"])
     centres = spark.createDataFrame([(0, 0.0, 0.0)], "center_id long, x double, y double")
     assert stats.cost(cols, centres) == pytest.approx(1 + 6.25 + 9 + 1)
+
+
+def test_adjusted_rand_index_edge_groups(spark):
+    from clumps.operators import evaluation as ev
+
+    rows = [("a", 1, 1), ("b", 1, 2), ("b", 1, 2), ("b", 2, 3), ("b", 2, 3)]
+    df = spark.createDataFrame(rows, "g string, p long, t long")
+    res = {r["g"]: (r["points"], r["ari"]) for r in ev.adjusted_rand_index(ev.contingency(df, "p", "t", by=("g",)), "p", "t", by=("g",)).collect()}
+    assert res["a"] == (1, 1.0)
+    assert res["b"] == (4, 1.0)
