@@ -40,8 +40,11 @@ def smallest_hash(
         w = Window.orderBy("_h", *order)
         return top.withColumn("pick", (F.row_number().over(w) - 1).cast("bigint")).drop("_h")
     w = Window.partitionBy(*by).orderBy("_h", *order)
+    # Filtering on row_number() itself lets Spark apply a per-partition group
+    # limit before the shuffle, so only k rows per group and partition move.
     return (
-        ranked.withColumn("pick", (F.row_number().over(w) - 1).cast("bigint"))
-        .filter(F.col("pick") < k)
-        .drop("_h")
+        ranked.withColumn("_rn", F.row_number().over(w))
+        .filter(F.col("_rn") <= k)
+        .withColumn("pick", (F.col("_rn") - 1).cast("bigint"))
+        .drop("_h", "_rn")
     )
