@@ -39,11 +39,12 @@ def usable(points: DataFrame, coords: Sequence[str] = XY) -> Column:
 def usable_points(xy_points: DataFrame, columns: Sequence[str] = ("dataset", "captured_at")) -> DataFrame:
     """Rows of the point table with finite x and y, one per point_id.
 
-    Rows sharing a point_id are identical copies, so the de-duplication is a
-    hash aggregate on point_id (partially aggregated before the shuffle).
+    Rows sharing a point_id are identical copies, so a whole-row distinct
+    (a hash aggregate, partially applied before the shuffle) keeps one of
+    each without carrying string columns through a sort-based aggregate.
     """
     keep = ["point_id", *columns, "x", "y"]
-    return xy_points.select(*keep).filter(usable(xy_points)).dropDuplicates(["point_id"])
+    return xy_points.select(*keep).filter(usable(xy_points)).distinct()
 
 
 def load_usable_points(spark: SparkSession, folder: str, columns: Sequence[str] = ("dataset",)) -> DataFrame:
