@@ -195,3 +195,37 @@ def test_adjusted_rand_index_overall(spark, folder, pts):
     got = {r["scope"]: (r["points"], r["ari"]) for r in q.adjusted_rand_index(spark, folder).collect()}
     assert got["all"][0] == n
     assert got["all"][1] == pytest.approx(want, rel=1e-9)
+
+
+def test_hybrid_labels_merged(spark, folder, pts):
+    centres, pick, _ = bf.kmeans(pts, 25, 1000, 0.0)
+    alive, merges = bf.merge(centres, 5)
+    parent = {i: i for i in range(25)}
+    for kept, absorbed, _ in merges:
+        parent[absorbed] = kept
+
+    def survivor(i):
+        while parent[i] != i:
+            i = parent[i]
+        return i
+
+    x = pts[["x", "y"]].to_numpy(dtype=float)
+    ids = sorted(alive)
+    near = np.array(ids)[np.argmin(np.stack([(x[:, 0] - alive[i][0]) ** 2 + (x[:, 1] - alive[i][1]) ** 2 for i in ids], axis=1), axis=1)]
+    want = {int(p): (int(k), survivor(int(k)), survivor(int(k)) == int(n)) for p, k, n in zip(pts["point_id"], pick, near)}
+    got = {r["point_id"]: (r["kmeans_center"], r["cluster"], r["agrees"]) for r in q.hybrid_labels_merged(spark, folder).collect()}
+    assert got == want
+
+
+def test_streamed_file_labels_equal_batch_labels(spark, folder):
+    from pyspark.sql import functions as F
+
+    from clumps.operators.assign import assign_nearest
+    from clumps.sources import point_files as pf
+    from clumps.sources.tables import read_table
+
+    streamed = {(r["file_path"], r["line_no"]): r["cluster"] for r in q.label_files_stream(spark, folder).collect()}
+    reps = q.cure_model(spark, folder).withColumn("_rep", F.col("cluster"))
+    good = pf.parse_point_lines(read_table(spark, folder, "point_lines"))
+    batch = assign_nearest(good, reps, ("x", "y"), "_rep", "cluster").collect()
+    assert streamed == {(r["file_path"], r["line_no"]): r["cluster"] for r in batch}
