@@ -29,7 +29,11 @@ def md5_value(seed: int, key) -> int:
 
 
 def sample(pts: pd.DataFrame, fraction: float, seed: int = 1) -> pd.DataFrame:
-    keep = [md5_value(seed, int(p)) < fraction * 2**32 for p in pts["point_id"]]
+    if "sample_key" in pts.columns:
+        keys = pts["sample_key"].tolist()
+    else:
+        keys = [int(p) for p in pts["point_id"]]
+    keep = [md5_value(seed, key) < fraction * 2**32 for key in keys]
     return pts[keep].reset_index(drop=True)
 
 

@@ -229,3 +229,23 @@ def test_streamed_file_labels_equal_batch_labels(spark, folder):
     good = pf.parse_point_lines(read_table(spark, folder, "point_lines"))
     batch = assign_nearest(good, reps, ("x", "y"), "_rep", "cluster").collect()
     assert streamed == {(r["file_path"], r["line_no"]): r["cluster"] for r in batch}
+
+
+def test_cure_job_on_good_lines(spark, folder):
+    from clumps.sources import point_files as pf
+    from clumps.sources.tables import read_table
+
+    good = pf.parse_point_lines(read_table(spark, folder, "point_lines")).toPandas()
+    good = good.sort_values(["file_path", "line_no"]).reset_index(drop=True)
+    good["point_id"] = np.arange(len(good))
+    good["sample_key"] = good["file_path"] + ":" + good["line_no"].astype(str)
+    _, labels = bf.cure(good)
+    good["cluster"] = good["point_id"].map(labels)
+    want = []
+    for _, g in good.groupby("cluster"):
+        mx, my = g["x"].mean(), g["y"].mean()
+        want.append((len(g), mx, my, float(((g["x"] - mx) ** 2 + (g["y"] - my) ** 2).sum())))
+    got = sorted((r["size"], r["x"], r["y"], r["sse"]) for r in q.cure_job(spark, folder).collect())
+    want.sort()
+    assert [g[0] for g in got] == [w[0] for w in want]
+    assert np.allclose([g[1:] for g in got], [w[1:] for w in want], rtol=1e-9)
