@@ -119,7 +119,8 @@ def round9(v: float) -> float:
 
 
 def kmeans(pts: pd.DataFrame, k: int, max_iter: int, tol: float, seed: int = 1):
-    order = sorted(pts["point_id"].tolist(), key=lambda p: (md5_value(seed, p), p))[:k]
+    keys = dict(zip(pts["point_id"], pts["sample_key"] if "sample_key" in pts.columns else pts["point_id"]))
+    order = sorted(pts["point_id"].tolist(), key=lambda p: (md5_value(seed, keys[p]), p))[:k]
     by_id = pts.set_index("point_id")
     centres = [[float(by_id.loc[p, "x"]), float(by_id.loc[p, "y"])] for p in order]
     x = pts[["x", "y"]].to_numpy(dtype=float)

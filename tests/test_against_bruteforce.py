@@ -249,3 +249,23 @@ def test_cure_job_on_good_lines(spark, folder):
     want.sort()
     assert [g[0] for g in got] == [w[0] for w in want]
     assert np.allclose([g[1:] for g in got], [w[1:] for w in want], rtol=1e-9)
+
+
+def test_hybrid_job_on_good_lines(spark, folder):
+    from clumps.sources import point_files as pf
+    from clumps.sources.tables import read_table
+
+    good = pf.parse_point_lines(read_table(spark, folder, "point_lines")).toPandas()
+    good = good.sort_values(["file_path", "line_no"]).reset_index(drop=True)
+    good["point_id"] = np.arange(len(good))
+    good["sample_key"] = good["file_path"] + ":" + good["line_no"].astype(str)
+    centres, _, _ = bf.kmeans(good, 25, 1000, 0.0)
+    alive, _ = bf.merge(centres, 5)
+    got = {r["cluster"]: (r["x"], r["y"], r["size"]) for r in q.hybrid_job(spark, folder).collect()}
+    assert sorted(got) == sorted(alive)
+    x = good[["x", "y"]].to_numpy(dtype=float)
+    ids = sorted(alive)
+    pick = np.argmin(np.stack([(x[:, 0] - alive[i][0]) ** 2 + (x[:, 1] - alive[i][1]) ** 2 for i in ids], axis=1), axis=1)
+    for j, i in enumerate(ids):
+        assert np.allclose(got[i][:2], alive[i], rtol=1e-12)
+        assert got[i][2] == int((pick == j).sum())
