@@ -269,3 +269,18 @@ def test_hybrid_job_on_good_lines(spark, folder):
     for j, i in enumerate(ids):
         assert np.allclose(got[i][:2], alive[i], rtol=1e-12)
         assert got[i][2] == int((pick == j).sum())
+
+
+def test_sweep_job_on_good_lines(spark, folder):
+    from clumps.sources import point_files as pf
+    from clumps.sources.tables import read_table
+
+    good = pf.parse_point_lines(read_table(spark, folder, "point_lines")).toPandas()
+    good = good.sort_values(["file_path", "line_no"]).reset_index(drop=True)
+    good["point_id"] = np.arange(len(good))
+    good["sample_key"] = good["file_path"] + ":" + good["line_no"].astype(str)
+    s = bf.sample(good, 0.01)
+    got = {r["k"]: r["cost"] for r in q.kmeans_cost_sweep_job(spark, folder).collect()}
+    for k in range(2, 11):
+        _, _, dist = bf.kmeans(s, k, 20, 1e-4)
+        assert got[k] == pytest.approx(float(dist.sum()), rel=1e-9)
