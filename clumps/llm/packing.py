@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 from clumps.llm.text import slices
 
 # Text bytes that one group of documents should hold.
-GROUP_BYTES = 16 << 20
+GROUP_BYTES = 2 << 20
 
 # Entries that a worker remembers: words as they stand in texts, and the pieces they split into.
 CACHED_WORDS = 500_000
@@ -124,7 +124,7 @@ def pack(
     groups = max(1, -(-total // GROUP_BYTES))
     pieces = token_pieces(documents, definition, length, end_id, key, text)
     group = F.pmod(F.xxhash64("key", "start", F.lit(seed)), F.lit(groups)).cast("int")
-    dealt = pieces.withColumn("group", group).repartition(groups, "group").sortWithinPartitions("group", F.desc("length"), "key", "start")
+    dealt = pieces.withColumn("group", group).repartition("group").sortWithinPartitions("group", F.desc("length"), "key", "start")
     packed = dealt.mapInArrow(lambda batches: _pack_groups(batches, length), f"{_PIECES}, sequence_id long, offset int")
     return packed.withColumnRenamed("key", key)
 

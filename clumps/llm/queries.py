@@ -8,18 +8,28 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clumps.llm.decontamination import benchmark_overlap, contaminated
 from clumps.llm.packing import pack
+from clumps.llm.quality import SAMPLE_ROWS as QUALITY_ROWS
+from clumps.llm.quality import fit_quality, score_quality
 from clumps.llm.simhash import near_duplicate_groups
+from clumps.llm.text import labelled_sample
+from clumps.llm.toxicity import SAMPLE_ROWS as TOXICITY_ROWS
+from clumps.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def fold(n: int) -> Column:
+    """The part, out of ``n``, that a document belongs to when models are fitted and tested."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n
+
+
 def word_tokenizer() -> str:
     """Definition of the word tokenizer in the folder that TOKENIZER_DIR names."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
@@ -52,3 +62,22 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", F.col("length").cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", F.col("offset").cast("long").alias("offset")
     )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the probability that its text is of good quality."""
+    documents, held_out = table(spark, folder, "documents"), fold(5) == 0
+    model = fit_quality(labelled_sample(documents, table(spark, folder, "labels"), "quality", ~held_out, QUALITY_ROWS))
+    return score_quality(documents.select("doc_id", "text"), model, name="score").select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the probability that its text is toxic."""
+    documents, held_out = table(spark, folder, "documents"), fold(5) == 0
+    model = fit_toxicity(labelled_sample(documents, table(spark, folder, "labels"), "toxic", ~held_out, TOXICITY_ROWS))
+    score = F.col("toxicity")["score"]
+    return score_toxicity(documents.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted")
+    )

@@ -13,7 +13,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructField, StructType
 
@@ -29,6 +30,7 @@ _LOWER[65:91] += 32
 
 # Word bytes: digits, letters and everything beyond ASCII; or all but white space.
 ALPHANUMERIC = np.array([48 <= b <= 57 or 97 <= b <= 122 or b >= 128 for b in range(256)])
+LETTERS = np.array([97 <= b <= 122 or b >= 128 for b in range(256)])
 NON_SPACE = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)])
 
 _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -84,8 +86,16 @@ class Words(NamedTuple):
     ends: np.ndarray
     first: np.ndarray
 
+    def range_hashes(self) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+        """Hashes any byte ranges of the lower-cased texts."""
+        return range_hashes(byte_values(self.data))
+
     def hashes(self) -> np.ndarray:
-        return mixed(range_hashes(byte_values(self.data))(self.starts, self.ends))
+        return mixed(self.range_hashes()(self.starts, self.ends))
+
+    def texts(self) -> np.ndarray:
+        """The text that each word belongs to."""
+        return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
     def word(self, k: int) -> bytes:
         return self.data[self.starts[k] : self.ends[k]].tobytes()
@@ -131,3 +141,16 @@ def annotate(
             yield pa.RecordBatch.from_arrays([*kept, made], names=[*(f.name for f in fields), name])
 
     return rows.mapInArrow(run, StructType([*fields, StructField(name, kind)]))
+
+
+def labelled_sample(
+    documents: DataFrame, labels: DataFrame, label: str, training: Column, limit: int, key: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """At most ``limit`` labelled documents for fitting a classifier: key, text and label (0 or 1).
+
+    ``training`` is a condition on the key; rows without a label don't count. The rows are picked by a
+    hash of their key, so a sample is the same on every run.
+    """
+    known = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull() & training).select(key, F.col(label).cast("int").alias("label"))
+    picked = known.orderBy(F.xxhash64(key), key).limit(limit)
+    return documents.select(key, text).join(F.broadcast(picked), key)
