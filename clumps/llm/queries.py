@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clumps.llm.decontamination import benchmark_overlap, contaminated
+from clumps.llm.language_model import fit_language_model, score_texts
 from clumps.llm.packing import pack
 from clumps.llm.quality import SAMPLE_ROWS as QUALITY_ROWS
 from clumps.llm.quality import fit_quality, score_quality
@@ -81,3 +82,12 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return score_toxicity(documents.select("doc_id", "text"), model).select(
         "doc_id", held_out.alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted")
     )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its log10 probability under a class-based bigram model and under single-word frequencies."""
+    documents, held_out = table(spark, folder, "documents").select("doc_id", "text"), fold(7) == 2
+    model = fit_language_model(documents.where(~held_out))
+    return score_texts(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )
