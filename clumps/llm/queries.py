@@ -16,6 +16,7 @@ from clumps.llm.language_model import fit_language_model, score_texts
 from clumps.llm.packing import pack
 from clumps.llm.quality import SAMPLE_ROWS as QUALITY_ROWS
 from clumps.llm.quality import fit_quality, score_quality
+from clumps.llm.secrets import find_secrets
 from clumps.llm.simhash import near_duplicate_groups
 from clumps.llm.text import labelled_sample
 from clumps.llm.toxicity import SAMPLE_ROWS as TOXICITY_ROWS
@@ -91,3 +92,15 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return score_texts(documents, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how many secrets of each known form it has, and where all secrets are."""
+    found = find_secrets(table(spark, folder, "documents").select("doc_id", "text"))
+    secrets = F.col("secrets")
+    count = lambda kind: F.size(F.filter(secrets, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    known = F.filter(secrets, lambda s: s["kind"] != "random")
+    return found.select(
+        "doc_id", count("assign"), count("access"), count("hex"), F.sha2(listed(known).cast("binary"), 256).alias("base_sha256"), listed(secrets).alias("spans")
+    )
