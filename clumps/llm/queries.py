@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clumps.llm.chat import format_chats, gather_messages, read_turns, unescaped
 from clumps.llm.decontamination import benchmark_overlap, contaminated
 from clumps.llm.language_model import fit_language_model, score_texts
 from clumps.llm.packing import pack
@@ -104,3 +105,19 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", count("assign"), count("access"), count("hex"), F.sha2(listed(known).cast("binary"), 256).alias("base_sha256"), listed(secrets).alias("spans")
     )
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Per conversation: digests of its turns and of the texts to learn, both read back from the formatted text."""
+    chats = format_chats(gather_messages(conversations)).select("conv_id", "formatted", "loss_spans")
+    formatted = F.col("formatted")
+    learnt = F.transform("loss_spans", lambda s: unescaped(F.substring(formatted, s["start"] + 1, s["end"] - s["start"])))
+    read = chats.select("conv_id", "formatted", read_turns(formatted).alias("turns"), F.array_join(learnt, "").alias("learnt"))
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "").cast("binary"), 256).alias("turns_sha256"),
+        F.length("learnt").cast("long").alias("loss_chars"),
+        F.sha2(F.col("learnt").cast("binary"), 256).alias("loss_sha256"),
+        F.length(formatted).cast("long").alias("formatted_chars"),
+    )
