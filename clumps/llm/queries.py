@@ -17,6 +17,7 @@ from clumps.llm.language_model import fit_language_model, score_texts
 from clumps.llm.packing import pack
 from clumps.llm.quality import SAMPLE_ROWS as QUALITY_ROWS
 from clumps.llm.quality import fit_quality, score_quality
+from clumps.llm.repeated_text import remove_repeats
 from clumps.llm.secrets import find_secrets
 from clumps.llm.simhash import near_duplicate_groups
 from clumps.llm.text import labelled_sample
@@ -121,3 +122,15 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
         F.sha2(F.col("learnt").cast("binary"), 256).alias("loss_sha256"),
         F.length(formatted).cast("long").alias("formatted_chars"),
     )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how much of it repeats in the corpus, and a digest of the rest."""
+    cut = remove_repeats(table(spark, folder, "documents").select("doc_id", "text"), length=400)
+    return cut.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        F.aggregate("repeats", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"]).alias("n_removed"),
+        F.size("repeats").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
