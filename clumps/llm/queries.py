@@ -23,6 +23,7 @@ from clumps.llm.simhash import near_duplicate_groups
 from clumps.llm.text import labelled_sample
 from clumps.llm.toxicity import SAMPLE_ROWS as TOXICITY_ROWS
 from clumps.llm.toxicity import fit_toxicity, score_toxicity
+from clumps.llm.vector_neighbours import near_vectors
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -134,3 +135,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.size("repeats").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector: how many vectors of its label are close to it, and its near-duplicate group."""
+    return near_vectors(table(spark, folder, "embeddings"), threshold=0.93)

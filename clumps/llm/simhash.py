@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from clumps.llm.components import smallest_reachable
+from clumps.llm.components import smallest_reachable, spanning_links
 from clumps.llm.text import annotate
 from clumps.session import reliable_checkpoint
 
@@ -159,24 +159,7 @@ def _local_links(values: np.ndarray, points: np.ndarray, queries: np.ndarray, ma
             block = queries[k : k + 1024]
             q, p = np.nonzero(np.bitwise_count(values[block][:, None] ^ values[points]) <= max_bits)
             other = block[q] != points[p]
-            a, b = _spanning(block[q[other]], points[p[other]])
+            a, b = spanning_links(block[q[other]], points[p[other]])
             found_a.append(a)
             found_b.append(b)
     return (np.concatenate(found_a), np.concatenate(found_b)) if found_a else (np.zeros(0, int), np.zeros(0, int))
-
-
-def _spanning(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Fewer links with the same connected groups: each node to the smallest node of its group."""
-    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
-    a, b = ends[: len(a)], ends[len(a) :]
-    root = np.arange(len(nodes))
-    while True:
-        low = np.minimum(root[a], root[b])
-        after = root.copy()
-        np.minimum.at(after, a, low)
-        np.minimum.at(after, b, low)
-        after = after[after]
-        if np.array_equal(after, root):
-            linked = root != np.arange(len(nodes))
-            return nodes[linked], nodes[root[linked]]
-        root = after
