@@ -24,8 +24,8 @@ from clumps.llm.text import slices
 GROUP_BYTES = 2 << 20
 
 # Entries that a worker remembers: words as they stand in texts, and the pieces they split into.
-CACHED_WORDS = 500_000
-CACHED_PIECES = 800_000
+CACHED_WORDS = 200_000
+CACHED_PIECES = 300_000
 
 # A word of plain Latin characters can be lower-cased and split here; white space that tokenizers see otherwise.
 _PLAIN = re.compile(r"[!-~¡-ɏ]*")
