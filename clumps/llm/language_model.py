@@ -237,7 +237,7 @@ def score_texts(documents: DataFrame, model: LanguageModel, key: str = "doc_id",
             chain = _with_ends(kinds, words, m.end)
             steps = np.concatenate([[0], np.cumsum(m.transitions[chain[:-1], chain[1:]])])
             share = np.where(common, np.log10(np.maximum(np.where(clustered, counts, counts - DISCOUNT), DISCOUNT / 4)), 0)
-            per_text = lambda values: np.bincount(owner, values, n_texts)
+            per_text = lambda values: np.bincount(owner, values, n_texts).astype(float)
             score = np.diff(steps[words.first + np.arange(n_texts + 1)]) + per_text(share - class_total[kinds])
             base = per_text(np.where(common, np.log10(counts + 1), 0)) + np.log10(end_count + 1) - total * (n_words + 1)
             rows = part.column("row").to_numpy()
