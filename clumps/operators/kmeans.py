@@ -20,6 +20,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -62,6 +63,26 @@ def _moved2(a: Sequence[float], b: Sequence[float]) -> float:
     return total
 
 
+def partition_sums(points: DataFrame, arrays: dict, by: Sequence[str], coords: Sequence[str]) -> DataFrame:
+    """Member counts and coordinate sums per partition, fit and nearest centre."""
+    fit_cols, coord_list = list(by), list(coords)
+    group = [*fit_cols, "center_id"]
+    by_fields = [f"`{b}` {points.schema[b].dataType.simpleString()}" for b in by]
+    schema = ", ".join(by_fields + ["center_id bigint", "n bigint"] + [f"`s_{c}` double" for c in coords])
+
+    def run(batches):
+        total = None
+        for pdf in batches:
+            part = kernels.lloyd_partials(pdf, arrays, fit_cols, coord_list)
+            if len(part):
+                both = part if total is None else pd.concat([total, part], ignore_index=True)
+                total = both.groupby(group, sort=False, dropna=False, as_index=False).sum()
+        if total is not None:
+            yield total
+
+    return points.mapInPandas(run, schema)
+
+
 def lloyd(
     points: DataFrame,
     start: Model,
@@ -72,27 +93,17 @@ def lloyd(
 ) -> Model:
     """Runs Lloyd rounds for every fit in ``start`` and returns the final centres.
 
-    Each round is a single map stage: a NumPy kernel (``mapInPandas``) assigns
-    the points of each Arrow batch and emits per-centre counts and coordinate
-    sums; the driver adds these partial sums (a few rows per partition, as in
-    a tree aggregate) and moves the centres. No shuffle and no code
-    generation happen per round.
+    In each round a NumPy kernel (``mapInPandas``) assigns the points and emits
+    counts and coordinate sums: one row per partition, fit and centre, however
+    many Arrow batches a partition has. Spark adds them up, so the driver
+    receives one row per centre and moves the centres.
     """
     if sum(len(v) for v in start.values()) > MODEL_LIMIT:
         raise ValueError("too many centres to keep the model on the driver")
-    spark = points.sparkSession
-    src = points.select(*by, *coords)
-    target = spark.sparkContext.defaultParallelism
-    if src.rdd.getNumPartitions() < target:
-        src = src.repartition(target)
-    cached = persist(src)
+    cached = persist(points.select(*by, *coords))
     model = {key: [(cid, list(pt)) for cid, pt in centres] for key, centres in start.items()}
     active = set(model)
     tol2 = float(tol) * float(tol)
-    fit_cols = list(by)
-    coord_list = list(coords)
-    by_fields = [f"`{b}` {points.schema[b].dataType.simpleString()}" for b in by]
-    schema = ", ".join(by_fields + ["center_id bigint", "n bigint"] + [f"`s_{c}` double" for c in coords])
     try:
         for _ in range(max_iter):
             if not active:
@@ -105,13 +116,10 @@ def lloyd(
                     np.array([pt for _, pt in ordered], dtype=np.float64),
                 )
 
-            def run(batches, arrays=arrays):
-                for pdf in batches:
-                    yield kernels.lloyd_partials(pdf, arrays, fit_cols, coord_list)
-
-            partials = cached.mapInPandas(run, schema).collect()
+            partials = partition_sums(cached, arrays, by, coords)
+            totals = partials.groupBy(*by, "center_id").agg(F.sum("n").alias("n"), *(F.sum(f"s_{c}").alias(f"s_{c}") for c in coords))
             sums: dict = {}
-            for r in partials:
+            for r in totals.collect():
                 key = (tuple(r[b] for b in by), int(r["center_id"]))
                 acc = sums.setdefault(key, [0, [0.0] * len(coords)])
                 acc[0] += int(r["n"])

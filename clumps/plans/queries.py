@@ -237,11 +237,15 @@ def kmeans_parallel_seeding(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _sweep_costs(spark, sample: DataFrame, ks, coords=("x", "y"), max_iter=20, tol=1e-4) -> tuple[dict, DataFrame]:
-    """Fit every k of a sweep at once on one sample; returns the models and per-k costs."""
-    first = single_model(hash_start(sample, max(ks), SEED, coords=coords))
-    start = {(k,): first[:k] for k in ks if len(first) >= k}
-    if not start:
-        return {}, spark.createDataFrame([], "k int, cost double")
+    """Fit every k of a sweep at once on one sample; returns the models and labelled points.
+
+    A k beyond the number of sampled points starts from all of them, so no k is lost.
+    """
+    start_points = hash_start(sample, max(ks), SEED, coords=coords)
+    if not start_points:
+        raise ValueError(f"the sample for k={min(ks)}..{max(ks)} has no points")
+    first = single_model(start_points)
+    start = {(k,): first[:k] for k in ks}
     kdf = spark.createDataFrame([(k,) for k, in start], "k int")
     fits = sample.select("point_id", *coords).crossJoin(F.broadcast(kdf))
     model = lloyd(fits, start, max_iter, tol, by=("k",), coords=coords)
