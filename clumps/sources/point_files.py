@@ -28,6 +28,9 @@ from clumps.functions.numbers import (
 )
 from clumps.session import bounded_broadcast, persist, reliable_checkpoint
 
+# Names of files that Spark's text reader decompresses.
+COMPRESSED_NAME = r"\.(gz|bz2|deflate|lz4|snappy|zst)$"
+
 
 def current_versions(lines: DataFrame) -> DataFrame:
     """Rows of the newest version of every file, repeated rows once."""
@@ -124,15 +127,12 @@ def line_ids(good: DataFrame) -> DataFrame:
     return good.join(bounded_broadcast(ranked), "file_path").withColumn("point_id", ids.cast("bigint")).drop("file_rank")
 
 
-def parse_point_lines(lines: DataFrame, on_error: str = "drop") -> DataFrame:
-    """Good lines of the current file versions as typed points.
+def good_lines(classified: DataFrame, on_error: str = "drop") -> DataFrame:
+    """The points among classified lines.
 
     ``on_error='drop'`` leaves bad lines out; ``'fail'`` raises when any
-    current line is bad, as a strict reader does.
+    line is bad, as a strict reader does.
     """
-    # Cached once: the good-line filter must not be pushed below the
-    # classification (it would run every regular expression twice).
-    classified = persist(classify_point_lines(current_versions(lines)))
     if on_error == "fail":
         bad = classified.filter(F.col("kind") == "bad").select("file_path", "line_no", "reason").limit(1).collect()
         if bad:
@@ -140,20 +140,34 @@ def parse_point_lines(lines: DataFrame, on_error: str = "drop") -> DataFrame:
             raise ValueError(f"bad point line {r['file_path']}:{r['line_no']} ({r['reason']})")
     elif on_error != "drop":
         raise ValueError("on_error must be 'drop' or 'fail'")
-    good = classified.filter(F.col("kind") == "good").select("file_path", "modified_at", "line_no", "x", "y")
-    return good
+    return classified.filter(F.col("kind") == "good").select("file_path", "modified_at", "line_no", "x", "y")
 
 
-def read_points(lines: DataFrame, on_error: str = "drop") -> DataFrame:
+def bad_lines(classified: DataFrame) -> DataFrame:
+    """The bad lines among classified lines, with the reason each is bad."""
+    return classified.filter(F.col("kind") == "bad").select("file_path", "line_no", "value", "reason")
+
+
+def parse_point_lines(lines: DataFrame, on_error: str = "drop") -> DataFrame:
+    """Good lines of the current file versions as typed points; ``on_error`` as in ``good_lines``."""
+    # Cached once: the good-line filter must not be pushed below the
+    # classification (it would run every regular expression twice).
+    return good_lines(persist(classify_point_lines(current_versions(lines))), on_error)
+
+
+def with_line_ids(good: DataFrame) -> DataFrame:
     """Typed points with stable ids: point_id, file_path, line_no, x, y."""
-    good = persist(parse_point_lines(lines, on_error))
     return line_ids(good).select("point_id", "file_path", "line_no", "x", "y")
 
 
+def read_points(lines: DataFrame, on_error: str = "drop") -> DataFrame:
+    """Points of the current file versions with stable ids: point_id, file_path, line_no, x, y."""
+    return with_line_ids(parse_point_lines(lines, on_error))
+
+
 def quarantine(lines: DataFrame) -> DataFrame:
     """Every bad line of the current file versions, with the reason it is bad."""
-    classified = classify_point_lines(current_versions(lines))
-    return classified.filter(F.col("kind") == "bad").select("file_path", "line_no", "value", "reason")
+    return bad_lines(classify_point_lines(current_versions(lines)))
 
 
 def validate_files(lines: DataFrame) -> DataFrame:
@@ -214,6 +228,10 @@ def read_point_folder(spark: SparkSession, path: str) -> DataFrame:
     spread over many tasks. Line numbers are rebuilt per input split: the
     lines of the earlier splits of the same file (a small per-split count)
     plus the line's position within its split, taken from the scan order.
+
+    The line reader hides a leading byte-order mark. A file longer than its
+    lines has one, and its first line gets the mark back, so that strict parsing sees it. The
+    size of a compressed file says nothing about its lines; its mark stays hidden.
     """
     raw = (
         spark.read.option("recursiveFileLookup", "true")
@@ -221,18 +239,32 @@ def read_point_folder(spark: SparkSession, path: str) -> DataFrame:
         .select(
             F.col("_metadata.file_path").alias("file_path"),
             F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
+            F.col("_metadata.file_size").alias("_size"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("_pos"),
             "value",
         )
     )
-    raw = persist(raw)
-    splits = raw.groupBy("file_path", "block").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
-    w = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    lines = raw.join(bounded_broadcast(splits.select("file_path", "block", "_first", "_before")), ["file_path", "block"])
+    splits = raw.groupBy("file_path", "block").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min("_pos").alias("_first"),
+        F.max("_size").alias("_size"),
+        F.sum(F.octet_length("value") + F.lit(1)).alias("_bytes"),
+    )
+    whole = Window.partitionBy("file_path")
+    before = whole.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    plain = ~F.col("file_path").rlike(COMPRESSED_NAME)
+    splits = splits.select(
+        "file_path",
+        "block",
+        "_first",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
+        (plain & (F.col("_size") > F.sum("_bytes").over(whole))).alias("_marked"),
+    )
+    lines = raw.join(bounded_broadcast(splits), ["file_path", "block"])
     line_no = F.col("_before") + (F.col("_pos") - F.col("_first")) + F.lit(1)
-    return lines.select("file_path", "modified_at", line_no.cast("bigint").alias("line_no"), "value")
+    value = F.when(F.col("_marked") & (line_no == 1), F.concat(F.lit("\ufeff"), "value")).otherwise(F.col("value"))
+    return lines.select("file_path", "modified_at", line_no.cast("bigint").alias("line_no"), value.alias("value"))
 
 
 def classify_label_lines(lines: DataFrame) -> DataFrame:

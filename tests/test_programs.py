@@ -57,3 +57,18 @@ def test_line_numbers_across_file_splits(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert len(pts) == 5300
     assert all(int(r["x"]) == r["line_no"] for r in pts)
+
+
+def test_byte_order_mark_makes_a_line_bad(spark, tmp_path):
+    folder = tmp_path / "marked"
+    folder.mkdir()
+    # Made-up files: with and without a mark, with and without a last line end.
+    mark = b"\xef\xbb\xbf"
+    (folder / "a.csv").write_bytes(mark + b"1,2\n3,4\n")
+    (folder / "b.csv").write_bytes(mark + b"5,6")
+    (folder / "c.csv").write_bytes(b"7,8\n9,10")
+    (folder / "d.csv").write_bytes(b"\n\n11,12\n")
+    lines = pf.read_point_folder(spark, str(folder))
+    assert sorted(r["x"] for r in pf.parse_point_lines(lines).collect()) == [3, 7, 9, 11]
+    bad = {(os.path.basename(r["file_path"]), r["line_no"], r["reason"]) for r in pf.quarantine(lines).collect()}
+    assert bad == {("a.csv", 1, "not_a_number"), ("b.csv", 1, "not_a_number")}
