@@ -15,13 +15,14 @@ whole input):
    tree of that pair's points. By the cycle property the union of these
    trees contains the group's tree, and holds about ``n * B`` edges instead
    of ``n^2 / 2``.
-4. A second grouped step (``cogroup`` of edges and points) runs Kruskal on
-   the candidates and cuts the heaviest k-1 edges; clusters are named by
-   their smallest member id.
+4. The candidates become the tree, which is cut at its heaviest k-1 edges;
+   clusters are named by their smallest member id. Groups of up to
+   ``task_blocks`` blocks do this in one task each (Kruskal over a ``cogroup``
+   of edges and points). If any group is larger, joins and aggregates do it
+   (``clumps.operators.forest``), and no task holds a whole group.
 
 The O(n^2) distance work is spread over ``B^2 / 2`` tasks of bounded size;
-the shuffle carries ``n * B`` point copies. The last step holds one group's
-candidate edges in one task, which bounds the size of a single group.
+the shuffle carries ``n * B`` point copies.
 """
 
 from __future__ import annotations
@@ -33,11 +34,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clumps.operators import kernels
+from clumps.operators.forest import cut, heaviest_first, minimum_forest
 from clumps.session import bounded_broadcast, persist
 
 DEFAULT_BLOCK_SIZE = 8192
 # Block pairs merged per reduction level of the candidate edges.
 DEFAULT_FANOUT = 4
+# Most blocks whose points one task may hold as edges (half a million points).
+DEFAULT_TASK_BLOCKS = 64
 _GROUP = "_group"
 
 
@@ -85,6 +89,29 @@ def _prepare(points: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]
     return points.withColumn(_GROUP, F.lit(0)), [_GROUP]
 
 
+def _candidates(pts: DataFrame, keys: list[str], coords, block_size, min_blocks, fanout, task_blocks) -> tuple[DataFrame, int]:
+    """Candidate edges of prepared points, and the largest block count of any group."""
+    paired, blocks = _with_blocks(pts, keys, block_size, min_blocks)
+    key_fields = ", ".join(f"`{k}` {_spark_type(pts, k)}" for k in keys)
+    schema = f"{key_fields}, _bi int, _bj int, src bigint, dst bigint, d2 double"
+    coord_list = list(coords)
+    pair_keys = [*keys, "_bi", "_bj"]
+
+    def run(pdf):
+        return kernels.block_pair_mst(pdf, coord_list, pair_keys)
+
+    def reduce(pdf):
+        return kernels.edge_forest(pdf, pair_keys)
+
+    edges = paired.groupBy(*pair_keys).applyInPandas(run, schema=schema)
+    span, width = blocks, fanout
+    while span > fanout and width <= task_blocks:
+        edges = edges.withColumn("_bi", (F.col("_bi") / fanout).cast("int")).withColumn("_bj", (F.col("_bj") / fanout).cast("int"))
+        edges = edges.groupBy(*pair_keys).applyInPandas(reduce, schema=schema)
+        span, width = math.ceil(span / fanout), width * fanout
+    return edges.drop("_bi", "_bj"), blocks
+
+
 def candidate_edges(
     points: DataFrame,
     coords: Sequence[str] = ("x", "y"),
@@ -92,41 +119,28 @@ def candidate_edges(
     block_size: int = DEFAULT_BLOCK_SIZE,
     min_blocks: int = 1,
     fanout: int = DEFAULT_FANOUT,
+    task_blocks: int = DEFAULT_TASK_BLOCKS,
 ) -> DataFrame:
     """A superset of each group's spanning tree, reduced to a few forests per group.
 
     Block-pair trees are merged level by level: pairs of blocks are grouped
     into pairs of super-blocks of ``fanout`` blocks each, and every group
     keeps only its minimum spanning forest, until one super-block pair is
-    left per group. No task ever holds more than about ``fanout`` times the
+    left per group or a super-block would hold more than ``task_blocks``
+    blocks. No task ever holds more than about ``fanout`` times the
     points of the blocks it covers in edges.
     """
     pts, keys = _prepare(_finite(points.select(*by, "point_id", *coords), coords), by)
-    paired, blocks = _with_blocks(pts, keys, block_size, min_blocks)
-    key_fields = ", ".join(f"`{k}` {_spark_type(pts, k)}" for k in keys)
-    schema = f"{key_fields}, _bi int, _bj int, src bigint, dst bigint, d2 double"
-    coord_list = list(coords)
-    pair_keys = [*keys, "_bi", "_bj"]
+    return _candidates(pts, keys, coords, block_size, min_blocks, fanout, task_blocks)[0]
 
-    def run(pdf):
-        return kernels.block_pair_mst(pdf, coord_list, pair_keys)
 
-    edges = paired.groupBy(*pair_keys).applyInPandas(run, schema=schema)
-    span = blocks
-    while span > fanout:
-        edges = edges.withColumn("_bi", (F.col("_bi") / fanout).cast("int")).withColumn("_bj", (F.col("_bj") / fanout).cast("int"))
-
-        def reduce(pdf):
-            return kernels.edge_forest(pdf, pair_keys)
-
-        edges = edges.groupBy(*pair_keys).applyInPandas(reduce, schema=schema)
-        span = math.ceil(span / fanout)
-    return edges.drop("_bi", "_bj")
-
-
-def _tree_step(points: DataFrame, coords, by, block_size, min_blocks, k, mode: str, fanout: int = DEFAULT_FANOUT) -> DataFrame:
+def _tree_step(points: DataFrame, coords, by, block_size, min_blocks, k, mode: str, fanout: int, task_blocks: int) -> DataFrame:
     pts, keys = _prepare(_finite(points.select(*by, "point_id", *coords), coords), by)
-    edges = candidate_edges(points, coords, by, block_size, min_blocks, fanout)
+    edges, blocks = _candidates(pts, keys, coords, block_size, min_blocks, fanout, task_blocks)
+    ids = pts.select(*keys, "point_id")
+    if blocks > task_blocks:
+        out = _distributed_tree_step(edges, ids, keys, k, mode)
+        return out if by else out.drop(_GROUP)
     key_fields = ", ".join(f"`{k_}` {_spark_type(pts, k_)}" for k_ in keys)
     if mode == "edges":
         schema = f"{key_fields}, src bigint, dst bigint, d2 double, rank bigint"
@@ -134,7 +148,6 @@ def _tree_step(points: DataFrame, coords, by, block_size, min_blocks, k, mode: s
         schema = f"{key_fields}, k int, point_id bigint, cluster bigint"
     else:
         schema = f"{key_fields}, point_id bigint, cluster bigint"
-    ids = pts.select(*keys, "point_id")
 
     def run(edge_pdf, point_pdf):
         return kernels.tree_and_cut(edge_pdf, point_pdf, k, keys, mode)
@@ -143,6 +156,17 @@ def _tree_step(points: DataFrame, coords, by, block_size, min_blocks, k, mode: s
     return out.drop(_GROUP) if not by else out
 
 
+def _distributed_tree_step(edges: DataFrame, ids: DataFrame, keys: list[str], k, mode: str) -> DataFrame:
+    """What ``kernels.tree_and_cut`` returns, for groups too large for one task."""
+    tree = minimum_forest(edges, keys)
+    if mode == "edges":
+        return heaviest_first(tree, keys)
+    if mode == "labels":
+        return cut(tree, ids, keys, [k]).drop("k")
+    sizes = ids.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    return cut(tree, ids, keys, k).join(bounded_broadcast(sizes), keys).where("k <= _n").drop("_n")
+
+
 def single_linkage(
     points: DataFrame,
     k: int,
@@ -152,6 +176,7 @@ def single_linkage(
     min_blocks: int = 1,
     require_k: bool | None = None,
     fanout: int = DEFAULT_FANOUT,
+    task_blocks: int = DEFAULT_TASK_BLOCKS,
 ) -> DataFrame:
     """Single-linkage labels cut at k clusters: ``by..., point_id, cluster``.
 
@@ -166,7 +191,7 @@ def single_linkage(
         n = _finite(points, coords).count()
         if n < k:
             raise ValueError(f"single linkage needs at least k={k} points, got {n}")
-    return _tree_step(points, coords, by, block_size, min_blocks, k, "labels", fanout)
+    return _tree_step(points, coords, by, block_size, min_blocks, k, "labels", fanout, task_blocks)
 
 
 def spanning_tree(
@@ -176,9 +201,10 @@ def spanning_tree(
     block_size: int = DEFAULT_BLOCK_SIZE,
     min_blocks: int = 1,
     fanout: int = DEFAULT_FANOUT,
+    task_blocks: int = DEFAULT_TASK_BLOCKS,
 ) -> DataFrame:
     """Minimum spanning tree edges ``by..., src, dst, d2, rank`` (rank 1 = heaviest)."""
-    return _tree_step(points, coords, by, block_size, min_blocks, 1, "edges", fanout)
+    return _tree_step(points, coords, by, block_size, min_blocks, 1, "edges", fanout, task_blocks)
 
 
 def single_linkage_multi(
@@ -188,12 +214,14 @@ def single_linkage_multi(
     by: Sequence[str] = (),
     block_size: int = DEFAULT_BLOCK_SIZE,
     min_blocks: int = 1,
+    fanout: int = DEFAULT_FANOUT,
+    task_blocks: int = DEFAULT_TASK_BLOCKS,
 ) -> DataFrame:
     """Labels for several cluster counts from one spanning tree: ``by..., k, point_id, cluster``.
 
     A k larger than its group gives no rows for that group.
     """
-    return _tree_step(points, coords, by, block_size, min_blocks, [int(v) for v in ks], "multi")
+    return _tree_step(points, coords, by, block_size, min_blocks, [int(v) for v in ks], "multi", fanout, task_blocks)
 
 
 def blocks_for(n: int, block_size: int = DEFAULT_BLOCK_SIZE) -> int:
