@@ -269,10 +269,14 @@ def lloyd_partials(pdf: pd.DataFrame, model: dict, fit_cols: list[str], coords:
 
     ``model`` maps a fit key (tuple of fit column values) to (ids, centres)
     with ids ascending, so ``argmin`` picks the smallest id on ties. Squared
-    distances are summed dimension by dimension.
+    distances are summed dimension by dimension. When the batch lacks the fit
+    columns, every fit uses all of its points.
     """
     out_parts = []
-    groups = [((), pdf)] if not fit_cols else pdf.groupby(fit_cols, sort=False, dropna=False)
+    if all(c in pdf.columns for c in fit_cols):
+        groups = pdf.groupby(fit_cols, sort=False, dropna=False) if fit_cols else [((), pdf)]
+    else:
+        groups = [(key, pdf) for key in model]
     for key, part in groups:
         key = key if isinstance(key, tuple) else (key,)
         if fit_cols and key not in model:

@@ -67,7 +67,7 @@ def partition_sums(points: DataFrame, arrays: dict, by: Sequence[str], coords: S
     """Member counts and coordinate sums per partition, fit and nearest centre."""
     fit_cols, coord_list = list(by), list(coords)
     group = [*fit_cols, "center_id"]
-    by_fields = [f"`{b}` {points.schema[b].dataType.simpleString()}" for b in by]
+    by_fields = [f"`{b}` {points.schema[b].dataType.simpleString() if b in points.columns else 'int'}" for b in by]
     schema = ", ".join(by_fields + ["center_id bigint", "n bigint"] + [f"`s_{c}` double" for c in coords])
 
     def run(batches):
@@ -97,10 +97,13 @@ def lloyd(
     counts and coordinate sums: one row per partition, fit and centre, however
     many Arrow batches a partition has. Spark adds them up, so the driver
     receives one row per centre and moves the centres.
+
+    When the points lack the ``by`` columns (the integer k of a sweep), every fit uses all points,
+    which are read once per round for all fits together.
     """
     if sum(len(v) for v in start.values()) > MODEL_LIMIT:
         raise ValueError("too many centres to keep the model on the driver")
-    cached = persist(points.select(*by, *coords))
+    cached = persist(points.select(*[b for b in by if b in points.columns], *coords))
     model = {key: [(cid, list(pt)) for cid, pt in centres] for key, centres in start.items()}
     active = set(model)
     tol2 = float(tol) * float(tol)

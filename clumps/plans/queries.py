@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clumps.operators import evaluation as ev
-from clumps.operators.assign import all_distances, assign_nearest
+from clumps.operators.assign import all_distances, assign_nearest, driver_model
 from clumps.operators.kmeans import (
     centres_table,
     fit_kmeans,
@@ -26,6 +26,7 @@ from clumps.operators.kmeans import (
     lloyd,
     mllib_kmeans,
     mllib_parallel_seeding,
+    model_frame,
     single_model,
 )
 from clumps.operators.linkage import single_linkage, single_linkage_multi, spanning_tree
@@ -42,10 +43,11 @@ from clumps.operators.representatives import (
     shrink,
 )
 from clumps.operators.sample import sample_points as sample_op
+from clumps.operators.scoring import score_models
 from clumps.operators.stats import cluster_report, centroids
 from clumps.plans.cure import fit_cure
 from clumps.plans.hybrid import fit_hybrid
-from clumps.session import bounded_broadcast, broadcast_rows, persist, scratch_path
+from clumps.session import broadcast_rows, persist, scratch_path
 from clumps.sources import point_files as pf
 from clumps.sources.tables import (
     current_tags,
@@ -124,12 +126,10 @@ def cure_sse_grid(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("x") + F.col("alpha") * (F.col("mx") - F.col("x"))).alias("x"),
         (F.col("y") + F.col("alpha") * (F.col("my") - F.col("y"))).alias("y"),
     )
-    combos = moved.select("k", "alpha").distinct()
-    labelled_all = assign_nearest(
-        pts.crossJoin(broadcast_rows(combos, len(ks) * len(alphas))), moved.withColumn("_rep", F.col("cluster")), ("x", "y"), "_rep", "cluster", by=("k", "alpha")
+    models = driver_model(moved, "cluster", ("x", "y"), ("k", "alpha"))
+    totals = score_models(pts, models, ("k", "alpha"), ("int", "double")).groupBy("k", "alpha").agg(
+        F.count(F.lit(1)).alias("clusters"), F.sum("sse").alias("sse")
     )
-    report = cluster_report(labelled_all, "cluster", by=("k", "alpha"))
-    totals = report.groupBy("k", "alpha").agg(F.count(F.lit(1)).alias("clusters"), F.sum("sse").alias("sse"))
     full = spark.createDataFrame([(k, a) for k in ks for a in alphas], "k int, alpha double")
     return full.join(totals, ["k", "alpha"], "left").select(
         "k", "alpha", F.coalesce("clusters", F.lit(0)).cast("bigint").alias("clusters"), "sse"
@@ -236,8 +236,8 @@ def kmeans_parallel_seeding(spark: SparkSession, folder: str) -> DataFrame:
     return centres_table(spark, mllib_parallel_seeding(pts, K, SEED))
 
 
-def _sweep_costs(spark, sample: DataFrame, ks, coords=("x", "y"), max_iter=20, tol=1e-4) -> tuple[dict, DataFrame]:
-    """Fit every k of a sweep at once on one sample; returns the models and labelled points.
+def _sweep_models(sample: DataFrame, ks, coords=("x", "y"), max_iter=20, tol=1e-4) -> dict:
+    """Fit every k of a sweep at once on one sample.
 
     A k beyond the number of sampled points starts from all of them, so no k is lost.
     """
@@ -245,43 +245,34 @@ def _sweep_costs(spark, sample: DataFrame, ks, coords=("x", "y"), max_iter=20, t
     if not start_points:
         raise ValueError(f"the sample for k={min(ks)}..{max(ks)} has no points")
     first = single_model(start_points)
-    start = {(k,): first[:k] for k in ks}
-    kdf = spark.createDataFrame([(k,) for k, in start], "k int")
-    fits = sample.select("point_id", *coords).crossJoin(F.broadcast(kdf))
-    model = lloyd(fits, start, max_iter, tol, by=("k",), coords=coords)
-    table = spark.createDataFrame(
-        [(k, cid, *pt) for (k,), centres in model.items() for cid, pt in centres],
-        "k int, center_id bigint, " + ", ".join(f"`{c}` double" for c in coords),
-    )
-    assigned = assign_nearest(fits, table, coords, by=("k",))
-    return model, assigned
+    return lloyd(sample, {(k,): first[:k] for k in ks}, max_iter, tol, by=("k",), coords=coords)
+
+
+def _sweep_costs(sample: DataFrame, ks, coords=("x", "y")) -> DataFrame:
+    """Elbow curve of one sample: k, sample_points, cost."""
+    scores = score_models(sample, _sweep_models(sample, ks, coords), ("k",), ("int",), coords)
+    return scores.groupBy("k").agg(F.sum("size").alias("sample_points"), F.sum("cost").alias("cost"))
 
 
 def kmeans_cost_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Elbow curve: k-means cost on one shared 1% sample for k = 2..10."""
     sample = persist(sample_op(load_usable_points(spark, folder, ()), SWEEP_FRACTION, SEED))
-    _, assigned = _sweep_costs(spark, sample, SWEEP_KS)
-    return assigned.groupBy("k").agg(F.count(F.lit(1)).alias("sample_points"), F.sum("d2").alias("cost"))
+    return _sweep_costs(sample, SWEEP_KS)
 
 
 def kmeans_cost_sweep_parallel_init(spark: SparkSession, folder: str) -> DataFrame:
     """The sweep with MLlib's k-means|| start, seed 1, 20 iterations and tolerance 1e-4."""
     sample = persist(sample_op(load_usable_points(spark, folder, ()), SWEEP_FRACTION, SEED))
-    n = sample.count()
-    rows = []
-    for k in SWEEP_KS:
-        centres = mllib_kmeans(sample, k, "k-means||", 20, 1e-4, SEED)
-        cost = assign_nearest(sample, centres_table(spark, centres)).agg(F.sum("d2")).first()[0]
-        rows.append((k, n, float(cost)))
-    return spark.createDataFrame(rows, "k int, sample_points bigint, cost double")
+    models = {(k,): mllib_kmeans(sample, k, "k-means||", 20, 1e-4, SEED) for k in SWEEP_KS}
+    return score_models(sample, models, ("k",), ("int",)).groupBy("k").agg(
+        F.sum("size").alias("sample_points"), F.sum("cost").alias("cost")
+    )
 
 
 def kmeans_cost_sweep_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Elbow curve of k-means cost for the 64-dimensional embeddings, k = 2..10."""
     pts, coords = vector_points(read_table(spark, folder, "embeddings"))
-    pts = persist(pts)
-    _, assigned = _sweep_costs(spark, pts, SWEEP_KS, coords)
-    return assigned.groupBy("k").agg(F.sum("d2").alias("cost"))
+    return _sweep_costs(persist(pts), SWEEP_KS, coords).select("k", "cost")
 
 
 def kmeans_by_dataset(spark: SparkSession, folder: str) -> DataFrame:
@@ -303,8 +294,10 @@ def kmeans_by_dataset(spark: SparkSession, folder: str) -> DataFrame:
 def silhouette_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Mean squared-Euclidean silhouette and cost of the sweep's k-means fits, k = 2..10."""
     sample = persist(sample_op(load_usable_points(spark, folder, ()), SWEEP_FRACTION, SEED))
-    _, assigned = _sweep_costs(spark, sample, SWEEP_KS)
-    assigned = persist(assigned)
+    models = _sweep_models(sample, SWEEP_KS)
+    centres = model_frame(spark, models, ("k",), {"k": "int"})
+    every_k = F.explode(F.array(*[F.lit(k) for k in SWEEP_KS])).alias("k")
+    assigned = persist(assign_nearest(sample.select("point_id", "x", "y", every_k), centres, by=("k",)))
     sil = ev.silhouette_values(assigned, "center_id", by=("k",)).groupBy("k").agg(F.avg("silhouette").alias("silhouette"))
     cost = assigned.groupBy("k").agg(F.sum("d2").alias("cost"))
     return sil.join(cost, "k").select("k", "silhouette", "cost")
@@ -396,9 +389,10 @@ def sse_to_centers(spark: SparkSession, folder: str) -> DataFrame:
     pts = load_usable_points(spark, folder, ())
     centres = _centre_sets(spark, folder)
     sets = centres.groupBy("set_name").agg(F.count(F.lit(1)).alias("centers"))
-    fits = pts.crossJoin(bounded_broadcast(sets.select("set_name")))
-    assigned = assign_nearest(fits, centres, by=("set_name",))
-    cost = assigned.groupBy("set_name").agg(F.count(F.lit(1)).alias("points"), F.sum("d2").alias("cost"))
+    models = driver_model(centres, "center_id", ("x", "y"), ("set_name",))
+    cost = score_models(pts, models, ("set_name",), ("string",)).groupBy("set_name").agg(
+        F.sum("size").alias("points"), F.sum("cost").alias("cost")
+    )
     return sets.join(cost, "set_name").select("set_name", "centers", "points", "cost")
 
 
