@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from clumps.llm.components import smallest_reachable, spanning_links
+from clumps.llm.components import spanning_links
 from clumps.llm.text import annotate
+from clumps.operators.components import smallest_reachable
 from clumps.session import reliable_checkpoint
 
 # Fingerprints the top of the tree is fitted on, those a shard should hold, and those a leaf compares directly.

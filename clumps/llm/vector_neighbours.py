@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clumps.llm.components import smallest_reachable, spanning_links
+from clumps.llm.components import spanning_links
+from clumps.operators.components import smallest_reachable
 from clumps.session import reliable_checkpoint
 
 NEIGHBOURS = 8
