@@ -540,10 +540,12 @@ def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_point_tags(spark: SparkSession, folder: str) -> DataFrame:
-    """Current tag per point and tagger, for points present in the point table."""
+    """Current tag per point and tagger, for points present in the point table; kept as a table and read back."""
     known = read_table(spark, folder, "xy_points").select("point_id").distinct()
     tags = current_tags(read_table(spark, folder, "point_tags"))
-    return tags.join(known, "point_id", "left_semi").select("point_id", "tagger", "cluster", "tagged_at", "events")
+    path = scratch_path(spark, "current-tags")
+    tags.join(known, "point_id", "left_semi").select("point_id", "tagger", "cluster", "tagged_at", "events").write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def coordinate_multiplicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,25 +7,26 @@ micro-batch:
 
 * append-only results go to the Parquet file sink, which commits each
   batch once through its metadata log;
-* results that change (hourly loads, running centroids, current tags) are
-  written per batch by ``foreachBatch`` into ``epoch=<batch id>`` folders,
-  so a replayed batch overwrites exactly its own output. Readers take the
-  newest epoch (complete results) or the newest row per key (updates).
-
-De-duplication of repeated arrivals is stateful (``dropDuplicates`` on the
+* complete results (hourly loads, running centroids) are written per batch by
+  ``foreachBatch`` into ``epoch=<batch id>`` folders, so a replayed batch
+  overwrites exactly its own output. Readers take the newest epoch;
+* current tables (tags, lines of point files) are upserted. Rows lie in
+  buckets by the hash of their key. A batch merges with the stored rows of
+  the buckets it touches and writes these buckets as its own version, so a replayed
+  batch again overwrites only its own output. Readers take each bucket's newest
+  version; older versions are never read again and may expire in storage.
+
+De-duplication of repeated points is stateful (``dropDuplicates`` on the
 key); at scale, configure the RocksDB state store provider so the state
-spills to local disk and is snapshotted to the checkpoint.
-
-Re-delivered point files are handled by keeping every classified line of
-every version in an append-only log; the current view takes, per file, the
-version with the greatest modification time, so an earlier version's rows
-disappear from the view as soon as a later one has arrived.
+spills to local disk and is snapshotted to the checkpoint. Upserted tables
+need no state: the table itself remembers what has arrived.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,16 +37,18 @@ from clumps.sources import point_files as pf
 from clumps.sources.tables import read_table, usable
 
 XY = ("x", "y")
+# Parts of a current table that are rewritten independently.
+BUCKETS = 16
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
     """A table's Parquet files in ``folder`` read as a stream (``<name>.parquet`` or ``<name>/``)."""
-    single = os.path.join(folder, f"{name}.parquet")
-    schema = read_table(spark, folder, name).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if os.path.isfile(single):
+    table = read_table(spark, folder, name)
+    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
+    # Spark lists the files, so this also holds for stores that only Spark can read.
+    if any(path.endswith(f"/{name}.parquet") for path in table.inputFiles()):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
-    return reader.parquet(single)
+    return reader.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
 def _label(df: DataFrame, centres: Sequence[tuple[int, Sequence[float]]], out_id: str) -> DataFrame:
@@ -67,6 +70,37 @@ def read_latest_epoch(spark: SparkSession, output: str) -> DataFrame:
     return df.filter(F.col("epoch") == F.lit(newest)).drop("epoch")
 
 
+def read_current(spark: SparkSession, output: str, schema: str | None = None, before: int | None = None) -> DataFrame:
+    """Rows of an upserted table, with their ``bucket``: each bucket's newest version (older than batch ``before``)."""
+    reader = spark.read if schema is None else spark.read.schema(f"{schema}, version bigint, bucket int")
+    stored = reader.parquet(output)
+    if before is not None:
+        stored = stored.where(F.col("version") < before)
+    # One row per bucket, turned into a filter that prunes all other folders.
+    newest = stored.groupBy("bucket").agg(F.max("version").alias("version")).collect()
+    parts = [(F.col("bucket") == r["bucket"]) & (F.col("version") == r["version"]) for r in newest]
+    return stored.where(reduce(lambda a, b: a | b, parts, F.lit(False))).drop("version")
+
+
+def _upsert_writer(output: str, keys: Sequence[str], merge: Callable[[DataFrame], DataFrame]):
+    """Merges each batch into the table at ``output``; ``merge`` leaves the current rows of old and new ones."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in batch.schema)
+        rows = batch.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int")).persist()
+        try:
+            merged = rows
+            if batch_id > 0:
+                touched = [r["bucket"] for r in rows.select("bucket").distinct().collect()]
+                stored = read_current(batch.sparkSession, output, schema, before=batch_id)
+                merged = stored.where(F.col("bucket").isin(touched)).unionByName(rows)
+            merge(merged).write.mode("overwrite").partitionBy("bucket").parquet(os.path.join(output, f"version={batch_id}"))
+        finally:
+            rows.unpersist()
+
+    return write
+
+
 def label_points(source: DataFrame, centres, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append each usable point once, labelled with its nearest fixed centre."""
     pts = source.filter(usable(source)).dropDuplicates(["point_id"])
@@ -115,31 +149,31 @@ def running_centroids(source: DataFrame, centres, output: str, checkpoint: str,
 
 
 def upsert_tags(source: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Current tag per (point, tagger); an older event never replaces a newer one."""
-    latest = F.max(F.struct("tagged_at", "cluster"))
-    current = source.groupBy("point_id", "tagger").agg(latest.alias("_t")).select(
-        "point_id", "tagger", F.col("_t.cluster").alias("cluster"), F.col("_t.tagged_at").alias("tagged_at")
-    )
+    """Merge tag events into the current-tags table; an older event never replaces a newer one."""
+
+    def newest(tags: DataFrame) -> DataFrame:
+        last = F.max(F.struct("tagged_at", "cluster")).alias("_t")
+        return tags.groupBy("point_id", "tagger", "bucket").agg(last).select("point_id", "tagger", "_t.cluster", "_t.tagged_at", "bucket")
+
     return (
-        current.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_epoch_writer(output))
+        source.select("point_id", "tagger", "cluster", "tagged_at")
+        .writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(_upsert_writer(output, ["point_id", "tagger"], newest))
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
 
 
 def read_current_tags(spark: SparkSession, output: str) -> DataFrame:
-    """The current-tags table: per key, the row of the newest batch that updated it."""
-    log = spark.read.parquet(output)
-    newest = F.max(F.struct("epoch", "tagged_at", "cluster"))
-    return log.groupBy("point_id", "tagger").agg(newest.alias("_r")).select(
-        "point_id", "tagger", F.col("_r.cluster").alias("cluster"), F.col("_r.tagged_at").alias("tagged_at")
-    )
+    """The current-tags table: point_id, tagger, cluster, tagged_at."""
+    return read_current(spark, output).select("point_id", "tagger", "cluster", "tagged_at")
 
 
 def ingest_lines(source: DataFrame, output: str, checkpoint: str, reps=None, trigger: dict | None = None) -> StreamingQuery:
-    """Append every arriving line, classified (and labelled when ``reps`` is given), to a log."""
+    """Merge arriving lines, classified (and labelled when ``reps`` is given), into a table of current files.
+
+    A re-delivered file replaces all lines of its earlier version. Bad lines are kept with their reason.
+    """
     classified = pf.classify_point_lines(source.select("file_path", "modified_at", "line_no", "value"))
     if reps is not None:
         best = nearest_literal(XY, reps)
@@ -147,17 +181,16 @@ def ingest_lines(source: DataFrame, output: str, checkpoint: str, reps=None, tri
             "cluster", F.when(F.col("kind") == "good", best.getField("id"))
         )
     return (
-        classified.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
+        classified.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(_upsert_writer(output, ["file_path"], pf.current_versions))
         .trigger(**(trigger or {"availableNow": True}))
-        .start(output)
+        .start()
     )
 
 
 def current_lines(spark: SparkSession, output: str) -> DataFrame:
-    """Lines of the newest version of every file in an ingest log, repeated rows once."""
-    return pf.current_versions(spark.read.parquet(output))
+    """Lines of the current version of every ingested file."""
+    return read_current(spark, output).drop("bucket")
 
 
 def current_points(spark: SparkSession, output: str) -> DataFrame:

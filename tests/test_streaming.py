@@ -88,6 +88,19 @@ def test_tags_upsert_ignores_older_events(spark, tmp_path):
     assert [(r["cluster"], r["tagged_at"].day) for r in rows] == [(None, 4)]
 
 
+def test_upserts_rewrite_only_touched_buckets(spark, tmp_path):
+    schema = "point_id bigint, tagger string, cluster bigint, tagged_at timestamp_ntz"
+    t = datetime.datetime(2026, 6, 1)
+    src, out, ckpt = (str(tmp_path / name) for name in ("landing", "out", "ckpt"))
+    # Made-up tags: 200 points, then a newer tag of one of them, each in its own run.
+    for rows in ([(i, "truth", i, t) for i in range(200)], [(7, "truth", 0, t + datetime.timedelta(days=1))]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(src)
+        jobs.run_to_end(jobs.upsert_tags(_stream(spark, src, schema), out, ckpt))
+    assert {r["point_id"]: r["cluster"] for r in jobs.read_current_tags(spark, out).collect()} == {i: i for i in range(200)} | {7: 0}
+    versions = spark.read.parquet(out).groupBy("version").agg(F.count_distinct("bucket")).collect()
+    assert {r[0]: r[1] for r in versions} == {0: jobs.BUCKETS, 1: 1}
+
+
 def test_stream_table_reads_given_table(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     stream = jobs.stream_table(spark, folder, "center_sets")
