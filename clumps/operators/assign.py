@@ -17,7 +17,8 @@ label. Physical plans, chosen by model size:
   batches of points go through a vectorised NumPy kernel in
   ``mapInPandas``; distances are still summed dimension by dimension.
 * ``array`` (many large models): model rows folded into one array per key
-  and searched with ``array_min(transform(...))``.
+  and searched with ``array_min(transform(...))``. More keyed model rows than the
+  driver should hold never leave the cluster and are joined in this form.
 """
 
 from __future__ import annotations
@@ -214,6 +215,9 @@ def assign_nearest(
     has no model gets nulls).
     """
     out_id = out_id or id_col
+    if by and model.select(id_col).limit(MODEL_ROW_LIMIT + 1).count() > MODEL_ROW_LIMIT:
+        keep = [c for c in points.columns if c not in (out_id, out_d2)]
+        return _assign_array(points, model, coords, id_col, out_id, by, out_d2, keep)
     collected = driver_model(model, id_col, coords, by)
     if not collected:
         if by:

@@ -228,31 +228,25 @@ def merge_closest(ids: np.ndarray, coords: np.ndarray, k: int):
     order = np.argsort(ids, kind="stable")
     ids = np.asarray(ids, dtype=np.int64)[order]
     pts = np.asarray(coords, dtype=np.float64)[order].copy()
-    alive = list(range(len(ids)))
-    absorbed = np.zeros(len(ids), dtype=np.int64)
-    parent = np.arange(len(ids))
+    n = len(ids)
+    # Distances above the diagonal: the first smallest one is the pair with the lowest ids.
+    far = np.full((n, n), np.inf)
+    for i in range(n - 1):
+        far[i, i + 1 :] = np.sqrt(squared_distances_from(list(pts[i + 1 :].T), pts[i], n - 1 - i))
+    alive = np.ones(n, dtype=bool)
+    absorbed = np.zeros(n, dtype=np.int64)
+    parent = np.arange(n)
     merges = []
-    step = 0
-    while len(alive) > k:
-        best = None
-        for ai in range(len(alive)):
-            i = alive[ai]
-            for bj in range(ai + 1, len(alive)):
-                j = alive[bj]
-                diff = pts[i] - pts[j]
-                d2 = 0.0
-                for t in range(len(diff)):
-                    d2 = d2 + diff[t] * diff[t]
-                key = (float(np.sqrt(d2)), ids[i], ids[j])
-                if best is None or key < best[0]:
-                    best = (key, i, j)
-        (dist, _, _), i, j = best
-        step += 1
-        merges.append((step, int(ids[i]), int(ids[j]), dist))
+    for step in range(1, n - k + 1):
+        i, j = (int(v) for v in np.unravel_index(np.argmin(far), far.shape))
+        merges.append((step, int(ids[i]), int(ids[j]), float(far[i, j])))
         pts[i] = (pts[i] + pts[j]) / 2.0
         absorbed[i] += absorbed[j] + 1
         parent[j] = i
-        alive.remove(j)
+        alive[j] = False
+        far[j, :] = far[:, j] = np.inf
+        moved = np.where(alive, np.sqrt(squared_distances_from(list(pts.T), pts[i], n)), np.inf)
+        far[i, i + 1 :], far[:i, i] = moved[i + 1 :], moved[:i]
 
     def survivor(i: int) -> int:
         while parent[i] != i:
@@ -260,8 +254,7 @@ def merge_closest(ids: np.ndarray, coords: np.ndarray, k: int):
         return i
 
     mapping = [(int(ids[i]), int(ids[survivor(i)])) for i in range(len(ids))]
-    alive_idx = np.array(alive, dtype=np.int64)
-    return ids[alive_idx], pts[alive_idx], absorbed[alive_idx], merges, mapping
+    return ids[alive], pts[alive], absorbed[alive], merges, mapping
 
 
 def lloyd_partials(pdf: pd.DataFrame, model: dict, fit_cols: list[str], coords: list[str]) -> pd.DataFrame:

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from clumps.functions.distance import squared_distance
-from clumps.session import bounded_broadcast, collect_bounded
+from clumps.session import bounded_broadcast, reliable_checkpoint
 
-# Largest representative table held on the driver between rounds.
+# Largest representative table held on the driver between rounds; a larger one stays on the cluster.
 MAX_REPRESENTATIVES = 500_000
 
 
@@ -115,8 +115,9 @@ def scatter(
     Returns ``by..., cluster, rank, point_id, coords..., distance`` where
     distance is the one that won the pick (null for rank 0). The chosen
     representatives (at most n_reps per cluster) are held on the driver
-    between rounds under a size check, like the centres of a k-means fit,
-    so each round is one Spark job and the plan never grows.
+    between rounds, like the centres of a k-means fit, so each round is one
+    Spark job and the plan never grows. Those of too many clusters are held in
+    checkpointed tables instead.
     """
     if n_reps < 1:
         raise ValueError("n_reps must be at least 1")
@@ -125,7 +126,10 @@ def scatter(
     cols = [*keys, "rank", "point_id", *coords, "distance"]
     seeds_df = seed_representatives(labelled, label, coords, by).select(*cols)
     schema = seeds_df.schema
-    rows = collect_bounded(seeds_df, MAX_REPRESENTATIVES, "representatives")
+    most = MAX_REPRESENTATIVES // n_reps
+    rows = seeds_df.limit(most + 1).collect()
+    if len(rows) > most:
+        return _scatter_tables(labelled, seeds_df, n_reps, keys, coords)
     key_fields = [schema[k] for k in keys]
     rep_type = ArrayType(StructType([StructField(c, DoubleType()) for c in coords]))
     folded_schema = StructType(key_fields + [StructField("_reps", rep_type)])
@@ -137,15 +141,25 @@ def scatter(
             folded.setdefault(tuple(r[k] for k in keys), []).append(tuple(float(r[c]) for c in coords))
         reps = spark.createDataFrame([(*key, pts) for key, pts in folded.items()], folded_schema)
         picks = _farthest_from_folded(labelled, F.broadcast(reps), keys, coords)
-        new = collect_bounded(picks.withColumn("rank", F.lit(rank)).select(*cols), MAX_REPRESENTATIVES, "representatives")
+        new = picks.withColumn("rank", F.lit(rank)).select(*cols).collect()
         if not new:
             break
         rows = rows + new
-        if len(rows) > MAX_REPRESENTATIVES:
-            raise ValueError("too many representatives to hold on the driver")
     return spark.createDataFrame(rows, schema)
 
 
+def _scatter_tables(labelled: DataFrame, seeds: DataFrame, n_reps: int, keys: list[str], coords: Sequence[str]) -> DataFrame:
+    """The rounds of ``scatter`` with the chosen representatives kept on the cluster."""
+    reps = reliable_checkpoint(seeds)
+    for rank in range(1, n_reps):
+        picks = _farthest_from_folded(labelled, _fold(reps, keys, coords), keys, coords)
+        picks = reliable_checkpoint(picks.withColumn("rank", F.lit(rank)).select(*reps.columns))
+        if picks.isEmpty():
+            break
+        reps = reps.union(picks)
+    return reps
+
+
 def shrink(reps: DataFrame, alpha: float = 0.2, label: str = "cluster", coords: Sequence[str] = ("x", "y"), by: Sequence[str] = ()) -> DataFrame:
     """Moves each representative r to ``r + alpha * (m - r)``, m the mean of its cluster's representatives."""
     keys = _keys(by, label)

@@ -29,8 +29,7 @@ from clumps.operators.linkage import DEFAULT_BLOCK_SIZE, single_linkage
 from clumps.operators.representatives import scatter, shrink
 from clumps.operators.sample import sample_points
 from clumps.operators.stats import cluster_report
-from clumps.operators.representatives import MAX_REPRESENTATIVES
-from clumps.session import collect_bounded, persist
+from clumps.session import persist
 
 
 @dataclass
@@ -96,10 +95,7 @@ def fit_cure(
     try:
         labelled = persist(cluster_sample(sample, k, coords, by, block_size, min_blocks))
         try:
-            moved = representatives_of(labelled, n_reps, alpha, coords, by)
-            reps = labelled.sparkSession.createDataFrame(
-                collect_bounded(moved, MAX_REPRESENTATIVES, "representatives"), moved.schema
-            )
+            reps = representatives_of(labelled, n_reps, alpha, coords, by)
         finally:
             labelled.unpersist()
     finally:

@@ -1,9 +1,11 @@
-"""Single linkage of groups too large for one task equals that of one task."""
+"""Groups too large for one task, and models too large for the driver, give the same results as small ones."""
 
 import numpy as np
 import pytest
 
+from clumps.operators import assign, representatives
 from clumps.operators.linkage import single_linkage, single_linkage_multi, spanning_tree
+from clumps.plans.cure import fit_cure
 from tests import bruteforce as bf
 
 SMALL_TASKS = {"block_size": 9, "fanout": 2, "task_blocks": 2}
@@ -52,3 +54,18 @@ def test_several_cuts_skip_k_beyond_the_group(grid):
     for g, ids, xs in parts(rows):
         want |= {(g, k): bf.single_linkage(ids, xs, k) for k in (1, 3, 20) if k <= len(ids)}
     assert got == want
+
+
+def test_models_that_stay_on_the_cluster(grid, monkeypatch):
+    _, points = grid
+
+    def labels():
+        found = fit_cure(points, k=3, n_reps=4, fraction=1.0, by=("g",)).transform(points)
+        return {r["point_id"]: (r["cluster"], r["d2"]) for r in found.collect()}
+
+    want = labels()
+    monkeypatch.setattr(assign, "MODEL_ROW_LIMIT", 5)
+    monkeypatch.setattr(representatives, "MAX_REPRESENTATIVES", 5)
+    got = labels()
+    assert {p: c for p, (c, _) in got.items()} == {p: c for p, (c, _) in want.items()}
+    assert all(got[p][1] == pytest.approx(want[p][1], abs=1e-12) for p in want)

@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pytest
 
 from clumps.plans import programs
 from clumps.sources import point_files as pf
@@ -72,3 +73,13 @@ def test_byte_order_mark_makes_a_line_bad(spark, tmp_path):
     assert sorted(r["x"] for r in pf.parse_point_lines(lines).collect()) == [3, 7, 9, 11]
     bad = {(os.path.basename(r["file_path"]), r["line_no"], r["reason"]) for r in pf.quarantine(lines).collect()}
     assert bad == {("a.csv", 1, "not_a_number"), ("b.csv", 1, "not_a_number")}
+
+
+def test_a_validation_report_refuses_bad_files(spark, tmp_path):
+    # Made-up point files, one of them with a junk line.
+    (tmp_path / "good.csv").write_text("1,2\n")
+    (tmp_path / "junk.csv").write_text("1,2\nx\n")
+    report = pf.validate_files(pf.read_point_folder(spark, str(tmp_path)))
+    pf.strict_check(report.where("file_path like '%good.csv'"))
+    with pytest.raises(ValueError, match="junk.csv has a bad line at 2"):
+        pf.strict_check(report)
