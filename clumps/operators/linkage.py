@@ -15,14 +15,16 @@ whole input):
    tree of that pair's points. By the cycle property the union of these
    trees contains the group's tree, and holds about ``n * B`` edges instead
    of ``n^2 / 2``.
+   In the plane, large groups take another way to the same candidates, whose work grows
+   with n instead (``clumps.operators.planar``).
 4. The candidates become the tree, which is cut at its heaviest k-1 edges;
    clusters are named by their smallest member id. Groups of up to
    ``task_blocks`` blocks do this in one task each (Kruskal over a ``cogroup``
    of edges and points). If any group is larger, joins and aggregates do it
    (``clumps.operators.forest``), and no task holds a whole group.
 
-The O(n^2) distance work is spread over ``B^2 / 2`` tasks of bounded size;
-the shuffle carries ``n * B`` point copies.
+With more than two coordinates the O(n^2) distance work is spread over ``B^2 / 2`` tasks of
+bounded size, and the shuffle carries ``n * B`` point copies.
 """
 
 from __future__ import annotations
@@ -35,9 +37,13 @@ from pyspark.sql import functions as F
 
 from clumps.operators import kernels
 from clumps.operators.forest import cut, heaviest_first, minimum_forest
+from clumps.operators.planar import planar_candidates
 from clumps.session import bounded_broadcast, persist
 
 DEFAULT_BLOCK_SIZE = 8192
+# In the plane, groups of more blocks than this are divided into cells of so many points instead.
+PLANE_BLOCKS = 8
+CELL_POINTS = 2048
 # Block pairs merged per reduction level of the candidate edges.
 DEFAULT_FANOUT = 4
 # Most blocks whose points one task may hold as edges (half a million points).
@@ -92,9 +98,20 @@ def _prepare(points: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]
 def _candidates(pts: DataFrame, keys: list[str], coords, block_size, min_blocks, fanout, task_blocks) -> tuple[DataFrame, int]:
     """Candidate edges of prepared points, and the largest block count of any group."""
     paired, blocks = _with_blocks(pts, keys, block_size, min_blocks)
-    key_fields = ", ".join(f"`{k}` {_spark_type(pts, k)}" for k in keys)
+    if len(coords) == 2 and blocks > max(PLANE_BLOCKS, min_blocks):
+        plane = pts.select(*keys, "point_id", *(F.col(c).cast("double").alias(a) for c, a in zip(coords, "xy")))
+        edges, left = planar_candidates(plane, keys, min(block_size, CELL_POINTS))
+        if left is not None:
+            edges = edges.union(_block_edges(_with_blocks(left, keys, block_size, 1), keys, ["x", "y"], fanout, task_blocks))
+        return edges, blocks
+    return _block_edges((paired, blocks), keys, list(coords), fanout, task_blocks), blocks
+
+
+def _block_edges(blocks_of_points: tuple[DataFrame, int], keys: list[str], coord_list: list[str], fanout: int, task_blocks: int) -> DataFrame:
+    """Trees of all block pairs, merged level by level."""
+    paired, blocks = blocks_of_points
+    key_fields = ", ".join(f"`{k}` {_spark_type(paired, k)}" for k in keys)
     schema = f"{key_fields}, _bi int, _bj int, src bigint, dst bigint, d2 double"
-    coord_list = list(coords)
     pair_keys = [*keys, "_bi", "_bj"]
 
     def run(pdf):
@@ -109,7 +126,7 @@ def _candidates(pts: DataFrame, keys: list[str], coords, block_size, min_blocks,
         edges = edges.withColumn("_bi", (F.col("_bi") / fanout).cast("int")).withColumn("_bj", (F.col("_bj") / fanout).cast("int"))
         edges = edges.groupBy(*pair_keys).applyInPandas(reduce, schema=schema)
         span, width = math.ceil(span / fanout), width * fanout
-    return edges.drop("_bi", "_bj"), blocks
+    return edges.drop("_bi", "_bj")
 
 
 def candidate_edges(
