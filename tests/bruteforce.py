@@ -118,24 +118,24 @@ def round9(v: float) -> float:
     return float(Decimal(repr(v)).quantize(Decimal("1e-9"), rounding=ROUND_HALF_UP))
 
 
-def kmeans(pts: pd.DataFrame, k: int, max_iter: int, tol: float, seed: int = 1):
+def kmeans(pts: pd.DataFrame, k: int, max_iter: int, tol: float, seed: int = 1, coords=("x", "y")):
     keys = dict(zip(pts["point_id"], pts["sample_key"] if "sample_key" in pts.columns else pts["point_id"]))
     order = sorted(pts["point_id"].tolist(), key=lambda p: (md5_value(seed, keys[p]), p))[:k]
     by_id = pts.set_index("point_id")
-    centres = [[float(by_id.loc[p, "x"]), float(by_id.loc[p, "y"])] for p in order]
-    x = pts[["x", "y"]].to_numpy(dtype=float)
+    centres = [[float(by_id.loc[p, c]) for c in coords] for p in order]
+    x = pts[list(coords)].to_numpy(dtype=float)
     for _ in range(max_iter):
-        dd = np.stack([(x[:, 0] - c[0]) * (x[:, 0] - c[0]) + (x[:, 1] - c[1]) * (x[:, 1] - c[1]) for c in centres], axis=1)
+        dd = np.stack([sum((x[:, j] - v) * (x[:, j] - v) for j, v in enumerate(c)) for c in centres], axis=1)
         pick = np.argmin(dd, axis=1)
         new = []
         for j, c in enumerate(centres):
             m = x[pick == j]
-            new.append(c if len(m) == 0 else [round(m[:, 0].mean(), 9), round(m[:, 1].mean(), 9)])
+            new.append(c if len(m) == 0 else [round(v, 9) for v in m.mean(axis=0).tolist()])
         moved = max(d2(a, b) for a, b in zip(centres, new))
         centres = new
         if moved <= tol * tol:
             break
-    dd = np.stack([(x[:, 0] - c[0]) * (x[:, 0] - c[0]) + (x[:, 1] - c[1]) * (x[:, 1] - c[1]) for c in centres], axis=1)
+    dd = np.stack([sum((x[:, j] - v) * (x[:, j] - v) for j, v in enumerate(c)) for c in centres], axis=1)
     pick = np.argmin(dd, axis=1)
     return centres, pick, dd[np.arange(len(x)), pick]
 
