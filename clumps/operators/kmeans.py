@@ -21,13 +21,13 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from clumps.operators import kernels
-from clumps.operators.assign import model_rows
+from clumps.operators.assign import assign_nearest, model_rows
 from clumps.operators.sample import smallest_hash
-from clumps.session import persist
+from clumps.session import collect_bounded, persist, reliable_checkpoint
 
 ROUND_DIGITS = 9
 MODEL_LIMIT = 200_000
@@ -38,7 +38,7 @@ Model = dict  # fit key (tuple) -> list of (center_id, [coords])
 
 def hash_start(points: DataFrame, k: int, seed: int = 1, by: Sequence[str] = (), keys: Sequence[str] = ("point_id",), coords: Sequence[str] = ("x", "y")) -> Model:
     """The k points per fit with the smallest hash, as centres 0..k-1."""
-    picks = smallest_hash(points.select(*by, *keys, *coords), k, seed, keys, by).collect()
+    picks = collect_bounded(smallest_hash(points.select(*by, *keys, *coords), k, seed, keys, by), MODEL_LIMIT, "the start")
     model: Model = {}
     for r in sorted(picks, key=lambda r: (tuple(r[b] for b in by), r["pick"])):
         key = tuple(r[b] for b in by)
@@ -171,6 +171,52 @@ def fit_kmeans(
     return lloyd(points, start, max_iter, tol, by, coords)
 
 
+def fit_kmeans_groups(
+    points: DataFrame,
+    k: int,
+    by: Sequence[str],
+    max_iter: int = 20,
+    tol: float = 1e-4,
+    seed: int = 1,
+    coords: Sequence[str] = ("x", "y"),
+    keys: Sequence[str] = ("point_id",),
+) -> DataFrame:
+    """A deterministic k-means per group, for any number of groups: ``by..., center_id, coords...``.
+
+    Models of up to ``MODEL_LIMIT`` centres in all are kept on the driver between rounds, larger
+    ones in checkpointed tables.
+    """
+    picks = smallest_hash(points.select(*by, *keys, *coords), k, seed, keys, by)
+    start = reliable_checkpoint(picks.select(*by, F.col("pick").alias("center_id"), *[F.col(c).cast("double").alias(c) for c in coords]))
+    if start.count() > MODEL_LIMIT:
+        return _lloyd_tables(points, start, max_iter, tol, by, coords)
+    model: Model = {}
+    for r in start.orderBy(*by, "center_id").collect():
+        model.setdefault(tuple(r[b] for b in by), []).append((r["center_id"], [r[c] for c in coords]))
+    types = {b: points.schema[b].dataType.simpleString() for b in by}
+    return model_frame(points.sparkSession, lloyd(points, model, max_iter, tol, by, coords), by, types, coords)
+
+
+def _lloyd_tables(points: DataFrame, start: DataFrame, max_iter: int, tol: float, by: Sequence[str], coords: Sequence[str]) -> DataFrame:
+    """Lloyd rounds in which the model is a table; groups that have converged drop out."""
+    cached = persist(points.select(*by, *coords))
+    model = start.withColumn("_moving", F.lit(True))
+    for _ in range(max_iter):
+        moving = model.where("_moving")
+        if moving.isEmpty():
+            break
+        near = assign_nearest(cached, moving.drop("_moving"), coords, by=by).where("center_id is not null")
+        means = near.groupBy(*by, "center_id").agg(*[F.round(F.avg(c), ROUND_DIGITS).alias(f"_new_{c}") for c in coords])
+        places = {c: F.coalesce(f"_new_{c}", c) for c in coords}
+        moved = sum(((places[c] - F.col(c)) ** 2 for c in coords), F.lit(0.0))
+        after = moving.join(means, [*by, "center_id"], "left").select(*by, "center_id", *[p.alias(c) for c, p in places.items()], moved.alias("_d2"))
+        farthest = F.max("_d2").over(Window.partitionBy(*by))
+        after = after.withColumn("_moving", farthest > float(tol) ** 2).drop("_d2")
+        model = reliable_checkpoint(model.where("not _moving").union(after))
+    cached.unpersist()
+    return model.drop("_moving")
+
+
 def mllib_kmeans(
     points: DataFrame,
     k: int,
@@ -211,6 +257,7 @@ def centres_table(spark, centres: Sequence[tuple[int, Sequence[float]]], coords:
 
 __all__ = [
     "fit_kmeans",
+    "fit_kmeans_groups",
     "lloyd",
     "hash_start",
     "mllib_kmeans",

@@ -22,6 +22,7 @@ from clumps.operators.assign import all_distances, assign_nearest, driver_model
 from clumps.operators.kmeans import (
     centres_table,
     fit_kmeans,
+    fit_kmeans_groups,
     hash_start,
     lloyd,
     mllib_kmeans,
@@ -47,7 +48,7 @@ from clumps.operators.scoring import score_models
 from clumps.operators.stats import cluster_report, centroids
 from clumps.plans.cure import fit_cure
 from clumps.plans.hybrid import fit_hybrid
-from clumps.session import broadcast_rows, persist, scratch_path
+from clumps.session import broadcast_rows, persist, reliable_checkpoint, scratch_path
 from clumps.sources import point_files as pf
 from clumps.sources.tables import (
     current_tags,
@@ -278,11 +279,7 @@ def kmeans_cost_sweep_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def kmeans_by_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """A separate deterministic k-means per data set, all fitted in the same rounds."""
     pts = persist(load_usable_points(spark, folder, ("dataset",)).filter(F.col("dataset").isNotNull()))
-    model = fit_kmeans(pts, K, 20, 1e-4, SEED, by=("dataset",))
-    table = spark.createDataFrame(
-        [(ds, cid, *pt) for (ds,), centres in model.items() for cid, pt in centres],
-        "dataset string, center_id bigint, x double, y double",
-    )
+    table = fit_kmeans_groups(pts, K, ("dataset",), 20, 1e-4, SEED)
     assigned = assign_nearest(pts, table, by=("dataset",))
     sizes = assigned.groupBy("dataset", "center_id").agg(F.count(F.lit(1)).alias("size"))
     costs = assigned.groupBy("dataset").agg(F.sum("d2").alias("cost"))
@@ -764,13 +761,8 @@ def mst_edges_by_dataset(spark: SparkSession, folder: str) -> DataFrame:
 def hybrid_report_by_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """The hybrid method fitted per data set at once: merged centres with their points and squared error."""
     pts = persist(load_usable_points(spark, folder, ("dataset",)).filter(F.col("dataset").isNotNull()))
-    model = fit_kmeans(pts, K * OVERSEGMENT, HYBRID_MAX_ITER, 0.0, SEED, by=("dataset",))
-    centres = spark.createDataFrame(
-        [(ds, cid, *pt) for (ds,), cs in model.items() for cid, pt in cs],
-        "dataset string, center_id bigint, x double, y double",
-    )
-    merged = merge_centers_op(centres, K, by=("dataset",)).select("dataset", "center_id", "x", "y")
-    merged = spark.createDataFrame(merged.collect(), merged.schema)
+    centres = fit_kmeans_groups(pts, K * OVERSEGMENT, ("dataset",), HYBRID_MAX_ITER, 0.0, SEED)
+    merged = reliable_checkpoint(merge_centers_op(centres, K, by=("dataset",)).select("dataset", "center_id", "x", "y"))
     near = assign_nearest(pts, merged, by=("dataset",))
     stats = near.groupBy("dataset", "center_id").agg(F.count(F.lit(1)).alias("size"), F.sum("d2").alias("sse"))
     return merged.join(stats, ["dataset", "center_id"], "left").select(

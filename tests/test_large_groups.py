@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from clumps.operators import assign, representatives
+from clumps.operators import assign, kmeans, representatives
 from clumps.operators.linkage import single_linkage, single_linkage_multi, spanning_tree
 from clumps.plans.cure import fit_cure
 from tests import bruteforce as bf
@@ -69,3 +69,19 @@ def test_models_that_stay_on_the_cluster(grid, monkeypatch):
     got = labels()
     assert {p: c for p, (c, _) in got.items()} == {p: c for p, (c, _) in want.items()}
     assert all(got[p][1] == pytest.approx(want[p][1], abs=1e-12) for p in want)
+
+
+def test_kmeans_models_that_stay_on_the_cluster(grid, monkeypatch):
+    _, points = grid
+
+    def centres(tol):
+        found = kmeans.fit_kmeans_groups(points, 4, ("g",), max_iter=6, tol=tol).collect()
+        return {(r["g"], r["center_id"]): (r["x"], r["y"]) for r in found}
+
+    want = {tol: centres(tol) for tol in (0.0, 0.5)}
+    monkeypatch.setattr(assign, "MODEL_ROW_LIMIT", 5)
+    monkeypatch.setattr(kmeans, "MODEL_LIMIT", 5)
+    for tol, model in want.items():
+        got = centres(tol)
+        assert got.keys() == model.keys() and len(got) == 9
+        assert all(got[c] == pytest.approx(model[c], abs=2e-9) for c in got)
