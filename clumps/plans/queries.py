@@ -698,7 +698,7 @@ def hourly_cluster_load_stream(spark: SparkSession, folder: str, set_name: str =
 
     out, ckpt = _stream_dirs(spark, "hourly-load")
     jobs.run_to_end(jobs.hourly_cluster_load(jobs.stream_table(spark, folder, "xy_points"), _centre_rows(spark, folder, set_name), out, ckpt))
-    return jobs.read_latest_epoch(spark, out).select("hour_start", "center_id", "points", "sse")
+    return jobs.read_hourly_load(spark, out)
 
 
 def running_centroids_stream(spark: SparkSession, folder: str, set_name: str = "grid25") -> DataFrame:

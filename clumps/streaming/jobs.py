@@ -7,10 +7,10 @@ micro-batch:
 
 * append-only results go to the Parquet file sink, which commits each
   batch once through its metadata log;
-* complete results (hourly loads, running centroids) are written per batch by
+* running centroids, a row per centre, are written whole per batch by
   ``foreachBatch`` into ``epoch=<batch id>`` folders, so a replayed batch
   overwrites exactly its own output. Readers take the newest epoch;
-* current tables (tags, lines of point files) are upserted. Rows lie in
+* current tables (tags, hourly loads, lines of point files) are upserted. Rows lie in
   buckets by the hash of their key. A batch merges with the stored rows of
   the buckets it touches and writes these buckets as its own version, so a replayed
   batch again overwrites only its own output. Readers take each bucket's newest
@@ -116,21 +116,35 @@ def label_points(source: DataFrame, centres, output: str, checkpoint: str, trigg
 
 
 def hourly_cluster_load(source: DataFrame, centres, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Points and squared error per capture hour and nearest centre; late rows count in their hour."""
+    """Points and squared error per capture hour and nearest centre; late rows count in their hour.
+
+    Only hours with new points are written again.
+    """
+
+    def newest(loads: DataFrame) -> DataFrame:
+        # The counts only grow, so an hour's newest row has the most points.
+        last = F.max(F.struct("points", "sse")).alias("_l")
+        return loads.groupBy("hour_start", "center_id", "bucket").agg(last).select("hour_start", "center_id", "_l.points", "_l.sse", "bucket")
+
     pts = source.filter(usable(source) & F.col("captured_at").isNotNull()).dropDuplicates(["point_id"])
     labelled = _label(pts.select("point_id", "captured_at", "x", "y"), centres, "center_id")
     hours = labelled.groupBy(F.window("captured_at", "1 hour").getField("start").alias("hour_start"), "center_id").agg(
         F.count(F.lit(1)).alias("points"), F.sum("d2").alias("sse")
     )
     return (
-        hours.writeStream.outputMode("complete")
+        hours.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_epoch_writer(output))
+        .foreachBatch(_upsert_writer(output, ["hour_start"], newest))
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
 
 
+def read_hourly_load(spark: SparkSession, output: str) -> DataFrame:
+    """The hourly load of all points so far: hour_start, center_id, points, sse."""
+    return read_current(spark, output).select("hour_start", "center_id", "points", "sse")
+
+
 def running_centroids(source: DataFrame, centres, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Per nearest centre: points, mean and squared error to the mean, kept as streaming state."""
     pts = source.filter(usable(source)).dropDuplicates(["point_id"])

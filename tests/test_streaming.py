@@ -4,6 +4,7 @@ import datetime
 import os
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from clumps.sources.tables import read_table
@@ -52,8 +53,14 @@ def test_partial_run_then_resume(spark, tmp_path):
     q1.processAllAvailable()
     q1.stop()
     jobs.run_to_end(jobs.hourly_cluster_load(_stream(spark, src, schema), CENTRES, out, ckpt))
-    res = jobs.read_latest_epoch(spark, out)
-    assert res.agg(F.sum("points")).first()[0] == 30
+    # Each point_id arrives four times, always in the same hour.
+    want = {}
+    for _, _, x, _, hour in {r[0]: r for r in rows}.values():
+        d2, centre = min(((x - c[0]) ** 2 + c[1] ** 2, i) for i, c in CENTRES)
+        points, sse = want.get((hour.hour, centre), (0, 0.0))
+        want[hour.hour, centre] = (points + 1, sse + d2)
+    got = {(r["hour_start"].hour, r["center_id"]): (r["points"], r["sse"]) for r in jobs.read_hourly_load(spark, out).collect()}
+    assert got.keys() == want.keys() and all(got[k] == pytest.approx(want[k]) for k in want)
 
 
 def test_redelivered_file_replaces_older_version(spark, tmp_path):
