@@ -26,16 +26,24 @@ from clumps.functions.numbers import (
     strip_one_cr,
     trim_spaces_tabs,
 )
-from clumps.session import bounded_broadcast, persist, reliable_checkpoint
+from clumps.session import bounded_broadcast, broadcast_rows, persist, reliable_checkpoint
 
 # Names of files that Spark's text reader decompresses.
 COMPRESSED_NAME = r"\.(gz|bz2|deflate|lz4|snappy|zst)$"
 
 
+# Memory of one broadcast file path with its version or rank.
+FILE_ROW_BYTES = 256
+
+
 def current_versions(lines: DataFrame) -> DataFrame:
-    """Rows of the newest version of every file, repeated rows once."""
-    latest = lines.groupBy("file_path").agg(F.max("modified_at").alias("modified_at"))
-    current = lines.join(bounded_broadcast(latest), ["file_path", "modified_at"], "left_semi")
+    """Rows of the newest version of every file, repeated rows once.
+
+    The versions are counted first: unless there are very many files, they
+    are broadcast, and the lines of a large file stay where they were read.
+    """
+    latest = reliable_checkpoint(lines.groupBy("file_path").agg(F.max("modified_at").alias("modified_at")))
+    current = lines.join(broadcast_rows(latest, latest.count(), FILE_ROW_BYTES), ["file_path", "modified_at"], "left_semi")
     # Rows equal in (file_path, modified_at, line_no) are copies, so a hash
     # distinct over whole rows removes repeats without a sort.
     return current.distinct()
@@ -124,7 +132,7 @@ def line_ids(good: DataFrame) -> DataFrame:
     if line_bits + file_bits > 63:
         raise ValueError("too many files or lines to pack into 64-bit ids")
     ids = F.shiftleft(F.col("file_rank"), line_bits) + F.col("line_no")
-    return good.join(bounded_broadcast(ranked), "file_path").withColumn("point_id", ids.cast("bigint")).drop("file_rank")
+    return good.join(broadcast_rows(ranked, files, FILE_ROW_BYTES), "file_path").withColumn("point_id", ids.cast("bigint")).drop("file_rank")
 
 
 def good_lines(classified: DataFrame, on_error: str = "drop") -> DataFrame:
