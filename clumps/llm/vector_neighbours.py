@@ -2,10 +2,12 @@
 
 The first graph comes from random hyperplanes: vectors on the same sides are
 compared in small chunks. In each round the neighbours of every vector
-are compared with one another and every vector keeps its best. Where vectors are so dense
-that fixed lists overflow, lists are enlarged to the whole group that the graph joins, which is
-compared block by block. A sample of vectors is also compared with all others to
-measure recall; below the target the descent goes on with longer lists.
+are compared with one another and every vector keeps its best. All links seen on the way
+count, also those that don't fit into the lists. Where lists are full of links, the
+descent is repeated with neighbours from other groups only, until no list is full.
+Each group that links join is then compared as a whole, block by block. A sample of vectors is also compared with all others to
+measure recall; below the target the descent goes on with longer lists, and in the end all
+vectors of a label are compared.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from clumps.operators.components import smallest_reachable
 from clumps.session import reliable_checkpoint
 
 NEIGHBOURS = 8
+LONGEST = 64
 TABLES = 8
 CHUNK = 256
 BLOCK = 1024
@@ -50,15 +53,7 @@ def near_vectors(
     space = F.xxhash64("label", F.size("vector")).alias("space")
     nodes = reliable_checkpoint(distinct.select("id", space, "copies", F.col("vector").cast("array<double>").alias("vector")).mapInArrow(_units, "id long, space long, copies long, unit binary"))
 
-    size, graph, wide = NEIGHBOURS, _first_graph(nodes, NEIGHBOURS), threshold - _MARGIN
-    audit = _audited(nodes, wide)
-    while True:
-        graph = _descended(graph, nodes, size)
-        near = smallest_reachable(graph.where(F.col("near") >= wide).select(F.col("id").alias("a"), F.col("other").alias("b")))
-        if _recall(audit, near) >= TARGET_RECALL or size >= 8 * NEIGHBOURS:
-            break
-        size *= 2
-    links = reliable_checkpoint(_block_links(nodes, near, threshold))
+    links = reliable_checkpoint(_block_links(nodes, _groups(nodes, threshold - _MARGIN), threshold))
     counts = links.where("linked is null").groupBy("id").agg(F.sum("n").alias("others"))
     groups = smallest_reachable(links.where("linked is not null").select(F.col("id").alias("a"), F.col("linked").alias("b")))
     nodes = nodes.select("id", "copies").join(counts, "id", "left").join(groups.withColumnRenamed("node", "id"), "id", "left")
@@ -69,6 +64,25 @@ def near_vectors(
     return found.select(F.col("vec").alias(key), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), F.coalesce(F.col("vec") == component, F.lit(True)).alias("kept"))
 
 
+def _groups(nodes: DataFrame, wide: float) -> DataFrame:
+    """Groups (node, component) that hold all links: what the descent joins, or whole spaces if it misses too much."""
+    audit, size, seed = _audited(nodes, wide), NEIGHBOURS, 0
+    grouped, near = nodes.withColumn("group", F.col("id")), None
+    while size <= LONGEST:
+        graph = _descended(_first_graph(grouped, size, wide, seed), grouped, size, wide)
+        links = graph.where("near is null").select(F.col("id").alias("a"), F.col("other").alias("b"))
+        near = smallest_reachable(links if near is None else links.union(near))
+        full = graph.where(F.col("near") >= wide).groupBy("id").count().where(F.col("count") >= size)
+        if full.isEmpty():
+            if _recall(audit, near) >= TARGET_RECALL:
+                return near
+            size *= 2
+        seed += 1
+        grouped = nodes.join(near.withColumnRenamed("node", "id"), "id", "left").withColumn("group", F.coalesce("component", "id"))
+        grouped = reliable_checkpoint(grouped.drop("component"))
+    return nodes.select(F.col("id").alias("node"), F.col("space").alias("component"))
+
+
 def _units(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Vectors scaled to length one, as bytes."""
     for batch in batches:
@@ -85,23 +99,31 @@ def _matrix(units: Iterable[bytes], kind: type = np.float32) -> np.ndarray:
     return np.frombuffer(b"".join(units), float).reshape(len(units), -1).astype(kind)
 
 
-def _best(ids: np.ndarray, near: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each row of a similarity matrix its ``size`` best others: ids, others, similarities."""
-    np.fill_diagonal(near, -2)
-    size = min(size, len(ids) - 1)
-    best = np.argpartition(-near, size - 1, axis=1)[:, :size] if size > 0 else np.zeros((len(ids), 0), int)
-    return np.repeat(ids, max(size, 0)), ids[best.ravel()], np.take_along_axis(near, best, axis=1).ravel()
+# The neighbours in a vector's list have a similarity; other links have none.
+_EDGE = "id long, other long, near float"
 
 
-_EDGE = "id long, other long, near float"
+def _met(ids: np.ndarray, groups: np.ndarray, units: np.ndarray, size: int, wide: float) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Compare vectors of different groups: the ``size`` best others of each, and links that join all that are close."""
+    near = units @ units.T
+    near[groups[:, None] == groups] = -2
+    size = min(size, len(ids) - 1)
+    if size < 1:
+        return []
+    best = np.argpartition(-near, size - 1, axis=1)[:, :size]
+    found = np.take_along_axis(near, best, axis=1).ravel()
+    apart = found > -1.5
+    a, b = spanning_links(*(ids[k] for k in np.nonzero(near >= wide)))
+    return [(np.repeat(ids, size)[apart], ids[best.ravel()][apart], found[apart]), (a, b, np.full(len(a), np.nan))]
 
 
 def _edges(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
     ids, others, near = (np.concatenate(c) if parts else np.zeros(0) for c in (zip(*parts, strict=True) if parts else ((), (), ())))
-    return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(others, pa.int64()), pa.array(near, pa.float32())], names=["id", "other", "near"])
+    columns = [pa.array(ids, pa.int64()), pa.array(others, pa.int64()), pa.array(near.astype(np.float32), pa.float32(), from_pandas=True)]
+    return pa.RecordBatch.from_arrays(columns, names=["id", "other", "near"])
 
 
-def _first_graph(nodes: DataFrame, size: int) -> DataFrame:
+def _first_graph(nodes: DataFrame, size: int, wide: float, seed: int) -> DataFrame:
     """Compare vectors on the same sides of random hyperplanes, in chunks along one more direction."""
     largest = nodes.groupBy("space").count().agg(F.max("count")).first()[0] or 0
     bits = max(0, int(np.ceil(np.log2(max(1, largest) / (CHUNK / 2)))))
@@ -113,21 +135,21 @@ def _first_graph(nodes: DataFrame, size: int) -> DataFrame:
                 part = batch.filter(pa.array(sizes == length))
                 units = _matrix(part.column("unit").to_pylist())
                 for table in range(TABLES):
-                    planes = np.random.default_rng(table).standard_normal((units.shape[1], bits + 1)).astype(np.float32)
+                    planes = np.random.default_rng([seed, table]).standard_normal((units.shape[1], bits + 1)).astype(np.float32)
                     along = units @ planes
                     side = (along[:, :bits] > 0) @ (1 << np.arange(bits)) * TABLES + table
-                    columns = [part.column("id"), part.column("space"), pa.array(side.astype(np.int64)), pa.array(along[:, -1]), part.column("unit")]
-                    yield pa.RecordBatch.from_arrays(columns, names=["id", "space", "side", "along", "unit"])
+                    columns = [part.column("id"), part.column("space"), pa.array(side.astype(np.int64)), pa.array(along[:, -1]), part.column("group"), part.column("unit")]
+                    yield pa.RecordBatch.from_arrays(columns, names=["id", "space", "side", "along", "group", "unit"])
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[tuple] = []
 
         def chunk() -> pa.RecordBatch:
-            units = _matrix(r[2] for r in waiting)
-            return _edges([_best(np.array([r[1] for r in waiting]), units @ units.T, size)])
+            _, ids, groups, units = zip(*waiting, strict=True)
+            return _edges(_met(np.array(ids), np.array(groups), _matrix(units), size, wide))
 
         for batch in batches:
-            for space, side, *row in zip(*(batch.column(c).to_pylist() for c in ("space", "side", "id", "unit")), strict=True):
+            for space, side, *row in zip(*(batch.column(c).to_pylist() for c in ("space", "side", "id", "group", "unit")), strict=True):
                 if waiting and (waiting[0][0] != (space, side) or len(waiting) == CHUNK):
                     yield chunk()
                     waiting.clear()
@@ -135,38 +157,40 @@ def _first_graph(nodes: DataFrame, size: int) -> DataFrame:
         if waiting:
             yield chunk()
 
-    dealt = nodes.mapInArrow(sides, "id long, space long, side long, along float, unit binary")
+    dealt = nodes.mapInArrow(sides, "id long, space long, side long, along float, group long, unit binary")
     return _shortened(dealt.repartition("space", "side").sortWithinPartitions("space", "side", "along", "id").mapInArrow(compare, _EDGE), size)
 
 
 def _shortened(edges: DataFrame, size: int) -> DataFrame:
-    """The ``size`` best neighbours of every vector."""
-    lists = edges.groupBy("id").agg(F.sort_array(F.collect_set(F.struct("near", "other")), asc=False).alias("all"))
-    best = lists.select("id", F.explode(F.slice("all", 1, size)).alias("e"))
+    """The ``size`` best neighbours of every vector, and all links."""
+    edge, listed = F.struct("near", "other"), F.col("near").isNotNull()
+    lists = edges.groupBy("id").agg(F.sort_array(F.collect_set(F.when(listed, edge)), asc=False).alias("all"), F.collect_set(F.when(~listed, edge)).alias("links"))
+    best = lists.select("id", F.explode(F.concat(F.slice("all", 1, size), "links")).alias("e"))
     return reliable_checkpoint(best.select("id", F.col("e.other").alias("other"), F.col("e.near").alias("near")))
 
 
-def _descended(graph: DataFrame, nodes: DataFrame, size: int, rounds: int = 4) -> DataFrame:
+def _descended(graph: DataFrame, nodes: DataFrame, size: int, wide: float, rounds: int = 4) -> DataFrame:
     """Compare the neighbours of every vector with one another until few lists change."""
 
     def join(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = []
             for members in batch.column("members").to_pylist():
-                units = _matrix(m["unit"] for m in members)
-                parts.append(_best(np.array([m["id"] for m in members]), units @ units.T, 4))
+                ids, groups = (np.array([m[c] for m in members]) for c in ("id", "group"))
+                parts += _met(ids, groups, _matrix(m["unit"] for m in members), 4, wide)
             yield _edges(parts)
 
     for _ in range(rounds):
-        turned = graph.select(F.col("other").alias("id"), F.col("id").alias("other"), "near")
+        lists = graph.where("near is not null")
+        turned = lists.select(F.col("other").alias("id"), F.col("id").alias("other"), "near")
         # A vector that many others name takes part with its closest ones; the rest meet at their other neighbours.
-        around = graph.union(turned.withColumn("part", F.pmod(F.xxhash64("other"), F.lit(16))).groupBy("id", "part").agg(F.max(F.struct("near", "other")).alias("e")).select("id", "e.other", "e.near"))
+        around = lists.union(turned.withColumn("part", F.pmod(F.xxhash64("other"), F.lit(16))).groupBy("id", "part").agg(F.max(F.struct("near", "other")).alias("e")).select("id", "e.other", "e.near"))
         members = around.select(F.col("id").alias("at"), F.col("other").alias("id")).union(nodes.select(F.col("id").alias("at"), "id")).distinct()
-        met = members.join(nodes.select("id", "unit"), "id").groupBy("at").agg(F.collect_list(F.struct("id", "unit")).alias("members"))
+        met = members.join(nodes.select("id", "group", "unit"), "id").groupBy("at").agg(F.collect_list(F.struct("id", "group", "unit")).alias("members"))
         after = _shortened(graph.union(met.select("members").mapInArrow(join, _EDGE)), size)
-        changed = after.join(graph, ["id", "other"], "left_anti").count()
+        changed = after.where("near is not null").join(lists, ["id", "other"], "left_anti").count()
         graph = after
-        if changed <= 0.02 * after.count():
+        if changed <= 0.02 * lists.count():
             break
     return graph
 
