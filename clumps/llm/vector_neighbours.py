@@ -124,17 +124,20 @@ def _edges(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordB
 
 
 def _first_graph(nodes: DataFrame, size: int, wide: float, seed: int) -> DataFrame:
-    """Compare vectors on the same sides of random hyperplanes, in chunks along one more direction."""
-    largest = nodes.groupBy("space").count().agg(F.max("count")).first()[0] or 0
-    bits = max(0, int(np.ceil(np.log2(max(1, largest) / (CHUNK / 2)))))
+    """Compare vectors on the same sides of random hyperplanes, in chunks along one more direction.
+
+    Each space has as many planes as its own size needs; small ones have none and are compared whole.
+    """
+    large = nodes.groupBy("space").count().where(F.col("count") > CHUNK // 2)
+    planes_of = large.select("space", F.ceil(F.log2(F.col("count") / (CHUNK // 2))).cast("int").alias("planes"))
 
     def sides(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = np.array([len(u) for u in batch.column("unit").to_pylist()])
-            for length in np.unique(sizes):
-                part = batch.filter(pa.array(sizes == length))
+            sizes, wanted = np.array([len(u) for u in batch.column("unit").to_pylist()]), batch.column("planes").to_numpy()
+            for length, bits in np.unique(np.stack([sizes, wanted]), axis=1).T:
+                part = batch.filter(pa.array((sizes == length) & (wanted == bits)))
                 units = _matrix(part.column("unit").to_pylist())
-                for table in range(TABLES):
+                for table in range(TABLES if bits else 1):
                     planes = np.random.default_rng([seed, table]).standard_normal((units.shape[1], bits + 1)).astype(np.float32)
                     along = units @ planes
                     side = (along[:, :bits] > 0) @ (1 << np.arange(bits)) * TABLES + table
@@ -150,14 +153,16 @@ def _first_graph(nodes: DataFrame, size: int, wide: float, seed: int) -> DataFra
 
         for batch in batches:
             for space, side, *row in zip(*(batch.column(c).to_pylist() for c in ("space", "side", "id", "group", "unit")), strict=True):
-                if waiting and (waiting[0][0] != (space, side) or len(waiting) == CHUNK):
+                # Vectors alone on their side are compared with the next side's, so that each has neighbours.
+                if waiting and (waiting[0][0][0] != space or len(waiting) == CHUNK or (waiting[-1][0][1] != side and len(waiting) > size)):
                     yield chunk()
                     waiting.clear()
                 waiting.append(((space, side), *row))
         if waiting:
             yield chunk()
 
-    dealt = nodes.mapInArrow(sides, "id long, space long, side long, along float, group long, unit binary")
+    sized = nodes.join(F.broadcast(planes_of), "space", "left").select("id", "space", "group", "unit", F.coalesce("planes", F.lit(0)).alias("planes"))
+    dealt = sized.mapInArrow(sides, "id long, space long, side long, along float, group long, unit binary")
     return _shortened(dealt.repartition("space", "side").sortWithinPartitions("space", "side", "along", "id").mapInArrow(compare, _EDGE), size)
 
 
@@ -217,10 +222,11 @@ def _audited(nodes: DataFrame, threshold: float) -> DataFrame:
 
 
 def _recall(audit: DataFrame, near: DataFrame) -> float:
-    """The share of audited pairs that the graph has in one group."""
+    """The share of its close vectors that an audited vector has in its group, on average."""
     a = near.select(F.col("node").alias("id"), F.col("component").alias("a"))
     b = near.select(F.col("node").alias("other"), F.col("component").alias("b"))
-    found = audit.join(a, "id", "left").join(b, "other", "left").agg(F.avg(F.coalesce(F.col("a") == F.col("b"), F.lit(False)).cast("double"))).first()[0]
+    joined = F.coalesce(F.col("a") == F.col("b"), F.lit(False)).cast("double")
+    found = audit.join(a, "id", "left").join(b, "other", "left").groupBy("id").agg(F.avg(joined).alias("share")).agg(F.avg("share")).first()[0]
     return 1.0 if found is None else found
 
 
