@@ -24,6 +24,7 @@ from clumps.llm.text import labelled_sample
 from clumps.llm.toxicity import SAMPLE_ROWS as TOXICITY_ROWS
 from clumps.llm.toxicity import fit_toxicity, score_toxicity
 from clumps.llm.vector_neighbours import near_vectors
+from clumps.llm.whitening import fit_whitening, identity_error, whiten
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -140,3 +141,20 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Per vector: how many vectors of its label are close to it, and its near-duplicate group."""
     return near_vectors(table(spark, folder, "embeddings"), threshold=0.93)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector and strongest direction: its whitened coordinate, with measures of the fit."""
+    vectors = table(spark, folder, "embeddings").select("vec_id", "embedding")
+    model = fit_whitening(vectors, components=8)
+    white = whiten(vectors, model)
+    explained = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    return white.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        F.get(explained, F.col("place")).alias("explained"),
+        F.lit(identity_error(white, len(model.variances))).alias("identity_error"),
+    )
