@@ -20,6 +20,7 @@ from clumps.llm.quality import fit_quality, score_quality
 from clumps.llm.repeated_text import remove_repeats
 from clumps.llm.secrets import find_secrets
 from clumps.llm.simhash import near_duplicate_groups
+from clumps.llm.site_style import extract_main_text
 from clumps.llm.text import labelled_sample
 from clumps.llm.toxicity import SAMPLE_ROWS as TOXICITY_ROWS
 from clumps.llm.toxicity import fit_toxicity, score_toxicity
@@ -158,3 +159,9 @@ def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
         F.get(explained, F.col("place")).alias("explained"),
         F.lit(identity_error(white, len(model.variances))).alias("identity_error"),
     )
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page: the text of its article, without what surrounds it."""
+    pages = extract_main_text(table(spark, folder, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -143,6 +143,14 @@ def annotate(
     return rows.mapInArrow(run, StructType([*fields, StructField(name, kind)]))
 
 
+def unused_name(table: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of the table is called so."""
+    taken = {column.lower() for column in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def labelled_sample(
     documents: DataFrame, labels: DataFrame, label: str, training: Column, limit: int, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
