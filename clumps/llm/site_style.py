@@ -28,7 +28,7 @@ IMPORTANCE = 0.15
 MIN_PAGES = 16
 
 # Elements that never hold an article's text.
-SIDE_ELEMENTS = set("aside button dialog footer form head iframe menu nav noscript object script select style svg template textarea".split())
+SIDE_ELEMENTS = set("aside button dialog footer form head iframe menu nav noscript object select svg template textarea".split())
 
 # ARIA roles and class or id words of such elements.
 SIDE_ROLES = set("alert alertdialog banner complementary contentinfo dialog menu menubar navigation search toolbar".split())
@@ -107,6 +107,8 @@ class PageTree(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag in ("script", "style"):
+            return
         if tag in VOID:
             if tag not in INLINE:
                 self.pieces.append(" ")
@@ -146,6 +148,8 @@ class PageTree(HTMLParser):
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
+        if tag in ("script", "style"):
+            return
         element = self.top
         while element is not self.root and element.tag != tag:
             element = element.parent
@@ -159,7 +163,9 @@ class PageTree(HTMLParser):
         self._leave()
 
     def handle_data(self, data: str) -> None:
-        self.pieces.append(data)
+        # The parser reads scripts and styles as plain data; a paragraph goes on after them.
+        if self.cdata_elem not in ("script", "style"):
+            self.pieces.append(data)
 
     def _outside(self, removed: set[int]) -> set[_Element]:
         """Side elements, those of ``removed`` nodes, and all elements in them."""
