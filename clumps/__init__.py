@@ -9,10 +9,13 @@ operators these are built from. Operators take and return DataFrames.
 
 from pyspark import cloudpickle
 
+from clumps.operators import boxes as _boxes
 from clumps.operators import kernels as _kernels
+from clumps.operators import planar as _planar
 
 # Python workers receive the NumPy kernels by value, so they run even when
 # the package is not installed on the executors.
-cloudpickle.register_pickle_by_value(_kernels)
+for _module in (_kernels, _planar, _boxes):
+    cloudpickle.register_pickle_by_value(_module)
 
 __version__ = "0.1.0"

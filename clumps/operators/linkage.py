@@ -15,15 +15,16 @@ whole input):
    tree of that pair's points. By the cycle property the union of these
    trees contains the group's tree, and holds about ``n * B`` edges instead
    of ``n^2 / 2``.
-   In the plane, large groups take another way to the same candidates, whose work grows
-   with n instead (``clumps.operators.planar``).
+   Large groups take another way to the same candidates, which compares only points that
+   can be joined by a tree edge: by cells in the plane (``clumps.operators.planar``), by
+   bounding boxes in more dimensions (``clumps.operators.boxes``).
 4. The candidates become the tree, which is cut at its heaviest k-1 edges;
    clusters are named by their smallest member id. Groups of up to
    ``task_blocks`` blocks do this in one task each (Kruskal over a ``cogroup``
    of edges and points). If any group is larger, joins and aggregates do it
    (``clumps.operators.forest``), and no task holds a whole group.
 
-With more than two coordinates the O(n^2) distance work is spread over ``B^2 / 2`` tasks of
+Where block pairs are used, the O(n^2) distance work is spread over ``B^2 / 2`` tasks of
 bounded size, and the shuffle carries ``n * B`` point copies.
 """
 
@@ -36,12 +37,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clumps.operators import kernels
+from clumps.operators.boxes import box_candidates
 from clumps.operators.forest import cut, heaviest_first, minimum_forest
 from clumps.operators.planar import planar_candidates
 from clumps.session import bounded_broadcast, persist
 
 DEFAULT_BLOCK_SIZE = 8192
-# In the plane, groups of more blocks than this are divided into cells of so many points instead.
+# Groups of more blocks than this are divided into cells of so many points instead.
 PLANE_BLOCKS = 8
 CELL_POINTS = 2048
 # Block pairs merged per reduction level of the candidate edges.
@@ -104,6 +106,8 @@ def _candidates(pts: DataFrame, keys: list[str], coords, block_size, min_blocks,
         if left is not None:
             edges = edges.union(_block_edges(_with_blocks(left, keys, block_size, 1), keys, ["x", "y"], fanout, task_blocks))
         return edges, blocks
+    if len(coords) > 2 and blocks > max(PLANE_BLOCKS, min_blocks):
+        return box_candidates(pts, keys, coords, min(block_size, CELL_POINTS)), blocks
     return _block_edges((paired, blocks), keys, list(coords), fanout, task_blocks), blocks
 
 
