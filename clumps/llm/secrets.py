@@ -1,7 +1,7 @@
 """Secrets in texts: known forms, and strings that look randomly generated.
 
 Everything here is column expressions. Known forms are regular expressions.
-Other long strings of an encoding's alphabet are tested for randomness: are the alphabet's parts used
+Other long strings of an encoding's alphabet are tested for randomness: are its characters used
 evenly, do high and low characters alternate as often as by chance, and are
 neighbours uncorrelated? The three results are combined, and a false-discovery
 rule, applied to strings of similar length together, decides which strings are shown not to be
@@ -20,11 +20,11 @@ ASSIGNED = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']
 KINDS = ("assign", "access", "hex", "random")
 
 _UPPER, _LOWER, _DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
-# By encoding: what its strings look like, and the parts of its alphabet in order.
+# By encoding: what its strings look like, and its alphabet in order.
 ENCODINGS = {
-    "hex": ("^([0-9a-f]+|[0-9A-F]+)$", (_DIGITS, "abcdef")),
-    "base32": ("^[A-Z2-7]+$", (_UPPER, "234567")),
-    "base64": ("^", (_UPPER, _LOWER, _DIGITS, "+/_-")),
+    "hex": ("^([0-9a-f]+|[0-9A-F]+)$", _DIGITS + "abcdef"),
+    "base32": ("^[A-Z2-7]+$", _UPPER + "234567"),
+    "base64": ("^", _UPPER + _LOWER + _DIGITS + "+/_-"),
 }
 _CANDIDATE = "[A-Za-z0-9+/_-]{20,}"
 
@@ -54,15 +54,23 @@ def _tail(z: Column) -> Column:
     return 1 / (1 + F.exp(1.5976 * z + 0.070566 * z * z * z))
 
 
-def _not_random(value: Column, parts: tuple[str, ...]) -> Column:
+def _sum_of_squares(characters: Column) -> Column:
+    """Over all different characters, the sum of their squared counts."""
+    start = F.struct(F.lit("").alias("last"), F.lit(0.0).alias("seen"), F.lit(0.0).alias("total"))
+
+    def step(state: Column, character: Column) -> Column:
+        seen = F.when(character == state["last"], state["seen"] + 1).otherwise(1.0)
+        return F.struct(character.alias("last"), seen.alias("seen"), (state["total"] + 2 * seen - 1).alias("total"))
+
+    return F.aggregate(F.array_sort(characters), start, step, lambda state: state["total"])
+
+
+def _not_random(value: Column, alphabet: str) -> Column:
     """Combined p-value of the three tests for one alphabet; small if the string is not random."""
-    alphabet, n = "".join(parts), F.length(value).cast("double")
-    value = F.lower(value) if parts[1] == "abcdef" else value
-    uneven = F.lit(0.0)
-    for part in parts:
-        expected = n * (len(part) / len(alphabet))
-        uneven += F.pow(n - F.length(F.translate(value, part, "")) - expected, 2) / expected
-    df = len(parts) - 1
+    n = F.length(value).cast("double")
+    value = F.lower(value) if alphabet.endswith("abcdef") else value
+    uneven = F.greatest(F.lit(0.0), _sum_of_squares(F.split(value, "")) * len(alphabet) / n - n)
+    df = len(alphabet) - 1
     uniform = _tail((F.pow(uneven / df, 1 / 3) - (1 - 2 / (9 * df))) / np.sqrt(2 / (9 * df)))
 
     half = len(alphabet) // 2
