@@ -44,9 +44,10 @@ def parse_number(field: Column) -> Column:
     return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
 
 
-def is_non_finite_word(field: Column) -> Column:
-    """True when a trimmed field spells NaN or an infinity."""
-    return field.rlike(NON_FINITE_PATTERN)
+def is_not_finite(field: Column) -> Column:
+    """True when a trimmed field spells NaN, an infinity, or a number too large for a finite double."""
+    too_large = field.rlike(NUMBER_PATTERN) & (F.abs(field.try_cast("double")) == F.lit(float("inf")))
+    return field.rlike(NON_FINITE_PATTERN) | F.coalesce(too_large, F.lit(False))
 
 
 def parse_integer(field: Column) -> Column:

@@ -46,6 +46,7 @@ from clumps.operators.representatives import (
 from clumps.operators.sample import sample_points as sample_op
 from clumps.operators.scoring import score_models
 from clumps.operators.stats import cluster_report, centroids
+from clumps.plans.comparisons import cluster_drift, merged_centres_by_dataset, method_scores, replay_runs
 from clumps.plans.cure import fit_cure
 from clumps.plans.hybrid import fit_hybrid
 from clumps.session import broadcast_rows, persist, reliable_checkpoint, scratch_path
@@ -670,6 +671,65 @@ def kmeans_cost_sweep_job(spark: SparkSession, folder: str) -> DataFrame:
     return sweep_program(_lines(spark, folder), SWEEP_KS, SWEEP_FRACTION, SEED)
 
 
+def cure_choose_k_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole CURE program with the number of clusters that has the best silhouette."""
+    from clumps.plans.programs import cure_choose_k_program
+
+    return cure_choose_k_program(
+        _lines(spark, folder), SWEEP_KS, SWEEP_FRACTION, N_REPS, ALPHA, CURE_FRACTION, SEED,
+        tried_path=scratch_path(spark, "tried-k"), labelled_path=scratch_path(spark, "cure-labelled"),
+    )
+
+
+def hybrid_best_start_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole hybrid program from five starts, with the error of each; the best run's results are written."""
+    from clumps.plans.programs import hybrid_best_start_program
+
+    return hybrid_best_start_program(
+        _lines(spark, folder), range(1, 6), K, OVERSEGMENT, HYBRID_MAX_ITER,
+        centres_path=scratch_path(spark, "best-centres"), merges_path=scratch_path(spark, "best-merges"), labelled_path=scratch_path(spark, "best-labelled"),
+    )
+
+
+def strict_load_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Points of the files that have no bad line; all other files are refused whole and listed."""
+    from clumps.plans.programs import strict_load_program
+
+    return strict_load_program(_lines(spark, folder), scratch_path(spark, "accepted-points"), scratch_path(spark, "refused-files"))
+
+
+# --------------------------------------------------------- comparisons
+
+
+def _points_by_dataset(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    return persist(load_usable_points(spark, folder, ("dataset", *columns)).filter(F.col("dataset").isNotNull()))
+
+
+def hybrid_labels_by_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """The hybrid method fitted within every data set: each point's nearest merged centre and squared distance."""
+    pts = _points_by_dataset(spark, folder)
+    merged = merged_centres_by_dataset(pts, K, OVERSEGMENT, HYBRID_MAX_ITER, SEED)
+    return assign_nearest(pts, merged, by=("dataset",)).select("point_id", "dataset", F.col("center_id").alias("cluster"), "d2")
+
+
+def method_scores_by_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """CURE, the hybrid method and k-means side by side on every data set: squared error and agreement with the truth."""
+    truth = current_tags(read_table(spark, folder, "point_tags"), "truth").filter(F.col("cluster").isNotNull())
+    truth = truth.select("point_id", F.col("cluster").alias("truth"))
+    return method_scores(_points_by_dataset(spark, folder), truth, K, N_REPS, ALPHA, 0.02, OVERSEGMENT, HYBRID_MAX_ITER, SEED)
+
+
+def model_drift_job(spark: SparkSession, folder: str, cutoff: str = "2026-07-01 00:00:00") -> DataFrame:
+    """How each cluster's share and centre moved, month by month, since CURE was fitted on the points before the cutoff."""
+    pts = _points_by_dataset(spark, folder, "captured_at").where("captured_at is not null")
+    return cluster_drift(pts, cutoff, scratch_path(spark, "drift-model"), K, N_REPS, ALPHA, 0.02, SEED)
+
+
+def replay_runs_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Earlier runs clustered again, and how far the new clusters agree with the labels stored then."""
+    return replay_runs(read_table(spark, folder, "label_lines"), K)
+
+
 # ------------------------------------------------------------ streams
 
 
@@ -760,9 +820,8 @@ def mst_edges_by_dataset(spark: SparkSession, folder: str) -> DataFrame:
 
 def hybrid_report_by_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """The hybrid method fitted per data set at once: merged centres with their points and squared error."""
-    pts = persist(load_usable_points(spark, folder, ("dataset",)).filter(F.col("dataset").isNotNull()))
-    centres = fit_kmeans_groups(pts, K * OVERSEGMENT, ("dataset",), HYBRID_MAX_ITER, 0.0, SEED)
-    merged = reliable_checkpoint(merge_centers_op(centres, K, by=("dataset",)).select("dataset", "center_id", "x", "y"))
+    pts = _points_by_dataset(spark, folder)
+    merged = merged_centres_by_dataset(pts, K, OVERSEGMENT, HYBRID_MAX_ITER, SEED)
     near = assign_nearest(pts, merged, by=("dataset",))
     stats = near.groupBy("dataset", "center_id").agg(F.count(F.lit(1)).alias("size"), F.sum("d2").alias("sse"))
     return merged.join(stats, ["dataset", "center_id"], "left").select(

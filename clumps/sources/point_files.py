@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from clumps.functions.numbers import (
     is_blank,
-    is_non_finite_word,
+    is_not_finite,
     parse_integer,
     parse_number,
     strip_one_cr,
@@ -55,7 +55,7 @@ def classify_point_lines(lines: DataFrame) -> DataFrame:
     A good line has at least two comma-separated fields whose first two,
     trimmed of spaces and tabs, are finite decimal numbers; further fields
     are ignored. Reasons: 'too_few_fields' (no comma), 'not_finite' (a field
-    spells NaN or an infinity), else 'not_a_number'.
+    spells NaN or an infinity, or a number too large for a double), else 'not_a_number'.
 
     The work is staged in three projections (fields, numbers, kind) so each
     regular expression runs once per line.
@@ -80,7 +80,7 @@ def classify_point_lines(lines: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("_blank") | F.col("_good"), F.lit(None).cast("string"))
         .when(~F.col("_two"), "too_few_fields")
-        .when(is_non_finite_word(F.col("_f0")) | is_non_finite_word(F.col("_f1")), "not_finite")
+        .when(is_not_finite(F.col("_f0")) | is_not_finite(F.col("_f1")), "not_finite")
         .otherwise("not_a_number")
     )
     return staged.select(
@@ -156,6 +156,12 @@ def bad_lines(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("kind") == "bad").select("file_path", "line_no", "value", "reason")
 
 
+def refused_files(classified: DataFrame) -> DataFrame:
+    """Files with a bad line, with the first one and the reason it is bad: file_path, line_no, value, reason."""
+    first = F.min(F.struct("line_no", "value", "reason")).alias("first")
+    return classified.filter(F.col("kind") == "bad").groupBy("file_path").agg(first).select("file_path", "first.*")
+
+
 def parse_point_lines(lines: DataFrame, on_error: str = "drop") -> DataFrame:
     """Good lines of the current file versions as typed points; ``on_error`` as in ``good_lines``."""
     # Cached once: the good-line filter must not be pushed below the
