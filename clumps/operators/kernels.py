@@ -257,45 +257,6 @@ def merge_closest(ids: np.ndarray, coords: np.ndarray, k: int):
     return ids[alive], pts[alive], absorbed[alive], merges, mapping
 
 
-def lloyd_partials(pdf: pd.DataFrame, model: dict, fit_cols: list[str], coords: list[str]) -> pd.DataFrame:
-    """Per fit and nearest centre: member count and coordinate sums of one batch.
-
-    ``model`` maps a fit key (tuple of fit column values) to (ids, centres)
-    with ids ascending, so ``argmin`` picks the smallest id on ties. Squared
-    distances are summed dimension by dimension. When the batch lacks the fit
-    columns, every fit uses all of its points.
-    """
-    out_parts = []
-    if all(c in pdf.columns for c in fit_cols):
-        groups = pdf.groupby(fit_cols, sort=False, dropna=False) if fit_cols else [((), pdf)]
-    else:
-        groups = [(key, pdf) for key in model]
-    for key, part in groups:
-        key = key if isinstance(key, tuple) else (key,)
-        if fit_cols and key not in model:
-            continue
-        ids, centres = model[key if fit_cols else ()]
-        x = part[coords].to_numpy(dtype=np.float64)
-        d2 = None
-        for j in range(x.shape[1]):
-            diff = x[:, j : j + 1] - centres[None, :, j]
-            d2 = diff * diff if d2 is None else d2 + diff * diff
-        pick = np.argmin(d2, axis=1)
-        counts = np.bincount(pick, minlength=len(ids))
-        frame = {"center_id": ids, "n": counts.astype(np.int64)}
-        for j, c in enumerate(coords):
-            frame[f"s_{c}"] = np.bincount(pick, weights=x[:, j], minlength=len(ids))
-        res = pd.DataFrame(frame)
-        res = res[res["n"] > 0]
-        for i, col in enumerate(fit_cols):
-            res.insert(i, col, key[i])
-        out_parts.append(res)
-    if not out_parts:
-        cols = [*fit_cols, "center_id", "n", *[f"s_{c}" for c in coords]]
-        return pd.DataFrame({c: [] for c in cols})
-    return pd.concat(out_parts, ignore_index=True)
-
-
 def silhouettes(pdf: pd.DataFrame, model: dict, fit_cols: list[str], label: str, coords: list[str], chunk: int = 1024) -> np.ndarray:
     """Squared-Euclidean silhouette of each row from cluster statistics.
 

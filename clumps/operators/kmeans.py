@@ -7,10 +7,10 @@ rounded to 9 decimals; a centre with no members stays. A fit stops after
 the first round in which no centre moves more than ``tol`` (``tol=0``:
 when no centre changes), or after ``max_iter`` rounds.
 
-Execution: the points are cached once; the model (k centres per fit) is
+Execution: the points are packed and cached once; the model (k centres per fit) is
 small and lives on the driver between rounds, exactly as MLlib keeps it.
-Each round is one map-only Spark job whose tasks return per-centre partial
-sums, combined on the driver (k rows per fit and partition). Several fits
+Each round is one Spark job whose tasks return per-centre partial
+sums. While these are few, the driver combines them and the job needs no shuffle. Several fits
 (one per data set, or one per k of a sweep) advance in the same job; a
 converged fit drops out of later rounds.
 """
@@ -20,17 +20,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from clumps.operators import kernels
+from clumps.operators import chunks
 from clumps.operators.assign import assign_nearest, model_rows
 from clumps.operators.sample import smallest_hash
 from clumps.session import collect_bounded, persist, reliable_checkpoint
 
 ROUND_DIGITS = 9
 MODEL_LIMIT = 200_000
+# Most rows of partial sums that are sent to the driver without adding them up first.
+PARTIAL_LIMIT = 20_000
 
 
 Model = dict  # fit key (tuple) -> list of (center_id, [coords])
@@ -63,24 +64,27 @@ def _moved2(a: Sequence[float], b: Sequence[float]) -> float:
     return total
 
 
-def partition_sums(points: DataFrame, arrays: dict, by: Sequence[str], coords: Sequence[str]) -> DataFrame:
-    """Member counts and coordinate sums per partition, fit and nearest centre."""
-    fit_cols, coord_list = list(by), list(coords)
-    group = [*fit_cols, "center_id"]
-    by_fields = [f"`{b}` {points.schema[b].dataType.simpleString() if b in points.columns else 'int'}" for b in by]
-    schema = ", ".join(by_fields + ["center_id bigint", "n bigint"] + [f"`s_{c}` double" for c in coords])
+def packed_points(points: DataFrame, by: Sequence[str], coords: Sequence[str]) -> DataFrame:
+    """The points as chunks that lie close together, for many rounds of ``centre_sums``."""
+    by, coords = list(by), list(coords)
+    fields = "".join(f"`{b}` {points.schema[b].dataType.simpleString()}, " for b in by)
+    schema = f"{fields}n bigint, low array<double>, high array<double>, sums array<bigint>, data binary"
+    return points.select(*by, *coords).mapInPandas(lambda batches: chunks.pack(batches, by, coords), schema)
 
-    def run(batches):
-        total = None
-        for pdf in batches:
-            part = kernels.lloyd_partials(pdf, arrays, fit_cols, coord_list)
-            if len(part):
-                both = part if total is None else pd.concat([total, part], ignore_index=True)
-                total = both.groupby(group, sort=False, dropna=False, as_index=False).sum()
-        if total is not None:
-            yield total
 
-    return points.mapInPandas(run, schema)
+def centre_sums(packed: DataFrame, arrays: dict, by: Sequence[str], dims: int, partitions: int | None = None) -> DataFrame:
+    """Per fit and nearest centre the member count and exact coordinate sums: ``by..., center_id, n, sums``.
+
+    There is one row per partition, fit and centre. If these could be more than ``PARTIAL_LIMIT`` for the known number of
+    ``partitions``, they are added up on the cluster first.
+    """
+    by = list(by)
+    fields = "".join(f"`{b}` {packed.schema[b].dataType.simpleString() if b in packed.columns else 'int'}, " for b in by)
+    schema = f"{fields}center_id bigint, n bigint, sums array<bigint>"
+    sums = packed.mapInPandas(lambda batches: chunks.nearest_sums(batches, arrays, by, dims), schema)
+    if partitions is not None and partitions * sum(len(ids) for ids, _ in arrays.values()) <= PARTIAL_LIMIT:
+        return sums
+    return sums.repartition(*by, "center_id").mapInPandas(lambda batches: chunks.add_up(batches, by), schema)
 
 
 def lloyd(
@@ -93,21 +97,22 @@ def lloyd(
 ) -> Model:
     """Runs Lloyd rounds for every fit in ``start`` and returns the final centres.
 
-    In each round a NumPy kernel (``mapInPandas``) assigns the points and emits
-    counts and coordinate sums: one row per partition, fit and centre, however
-    many Arrow batches a partition has. Spark adds them up, so the driver
-    receives one row per centre and moves the centres.
+    The points are packed once into chunks that lie close together (``clumps.operators.chunks``). In each
+    round most chunks rule out most centres by their bounds, and tasks return exact coordinate sums, so
+    the centres are the same for any partitioning.
 
     When the points lack the ``by`` columns (the integer k of a sweep), every fit uses all points,
     which are read once per round for all fits together.
     """
     if sum(len(v) for v in start.values()) > MODEL_LIMIT:
         raise ValueError("too many centres to keep the model on the driver")
-    cached = persist(points.select(*[b for b in by if b in points.columns], *coords))
+    own = [b for b in by if b in points.columns]
+    cached = persist(packed_points(points, own, coords))
     model = {key: [(cid, list(pt)) for cid, pt in centres] for key, centres in start.items()}
     active = set(model)
     tol2 = float(tol) * float(tol)
     try:
+        partitions = cached.select(F.spark_partition_id()).distinct().count()
         for _ in range(max_iter):
             if not active:
                 break
@@ -118,22 +123,17 @@ def lloyd(
                     np.array([cid for cid, _ in ordered], dtype=np.int64),
                     np.array([pt for _, pt in ordered], dtype=np.float64),
                 )
-
-            partials = partition_sums(cached, arrays, by, coords)
-            totals = partials.groupBy(*by, "center_id").agg(F.sum("n").alias("n"), *(F.sum(f"s_{c}").alias(f"s_{c}") for c in coords))
-            sums: dict = {}
-            for r in totals.collect():
-                key = (tuple(r[b] for b in by), int(r["center_id"]))
-                acc = sums.setdefault(key, [0, [0.0] * len(coords)])
-                acc[0] += int(r["n"])
-                for j, c in enumerate(coords):
-                    acc[1][j] += float(r[f"s_{c}"])
+            totals: dict = {}
+            for r in centre_sums(cached, arrays, by, len(coords), partitions).collect():
+                total = totals.setdefault((tuple(r[b] for b in by), r["center_id"]), [0, np.zeros(len(r["sums"]), object)])
+                total[0] += r["n"]
+                total[1] += np.array(r["sums"], object)
             for key in list(active):
                 moved = 0.0
                 updated = []
                 for cid, pt in model[key]:
-                    acc = sums.get((key, cid))
-                    new = pt if acc is None else [round(total / acc[0], ROUND_DIGITS) for total in acc[1]]
+                    n, sums = totals.get((key, cid), (0, None))
+                    new = [round(v, ROUND_DIGITS) for v in chunks.mean(sums.reshape(len(coords), -1), n)] if n else pt
                     moved = max(moved, _moved2(pt, new))
                     updated.append((cid, new))
                 model[key] = updated

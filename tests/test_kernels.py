@@ -64,13 +64,3 @@ def test_merge_distance_can_fall_and_coincident_first():
     assert merges == [(1, 0, 1, 0.0)]
     kept, _, _, merges, _ = kernels.merge_closest(np.arange(2), np.array([[0.0, 0], [5, 0]]), 3)
     assert merges == [] and kept.tolist() == [0, 1]
-
-
-def test_lloyd_partials_sums_per_centre():
-    import pandas as pd
-
-    pdf = pd.DataFrame({"x": [0.0, 1.0, 8.0, 9.0], "y": [0.0] * 4})
-    model = {(): (np.array([0, 1]), np.array([[0.0, 0.0], [9.0, 0.0]]))}
-    out = kernels.lloyd_partials(pdf, model, [], ["x", "y"]).sort_values("center_id")
-    assert out["n"].tolist() == [2, 2]
-    assert out["s_x"].tolist() == [1.0, 17.0]
