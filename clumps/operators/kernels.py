@@ -229,24 +229,44 @@ def merge_closest(ids: np.ndarray, coords: np.ndarray, k: int):
     ids = np.asarray(ids, dtype=np.int64)[order]
     pts = np.asarray(coords, dtype=np.float64)[order].copy()
     n = len(ids)
-    # Distances above the diagonal: the first smallest one is the pair with the lowest ids.
-    far = np.full((n, n), np.inf)
-    for i in range(n - 1):
-        far[i, i + 1 :] = np.sqrt(squared_distances_from(list(pts[i + 1 :].T), pts[i], n - 1 - i))
+    # For every centre its closest partner of a higher id. A distance may turn into a lower bound when
+    # the partner moves or goes; it is looked up again only once it is the smallest of all.
+    partner, closest = np.zeros(n, dtype=np.int64), np.full(n, np.inf)
+    certain = np.ones(n, dtype=bool)
     alive = np.ones(n, dtype=bool)
+
+    def look_up(i: int) -> None:
+        certain[i] = True
+        closest[i] = np.inf
+        if i < n - 1:
+            d = np.where(alive[i + 1 :], np.sqrt(squared_distances_from(list(pts[i + 1 :].T), pts[i], n - 1 - i)), np.inf)
+            partner[i] = i + 1 + np.argmin(d)
+            closest[i] = d[partner[i] - i - 1]
+
+    for i in range(n):
+        look_up(i)
     absorbed = np.zeros(n, dtype=np.int64)
     parent = np.arange(n)
     merges = []
-    for step in range(1, n - k + 1):
-        i, j = (int(v) for v in np.unravel_index(np.argmin(far), far.shape))
-        merges.append((step, int(ids[i]), int(ids[j]), float(far[i, j])))
+    while len(merges) < n - k:
+        i = int(np.argmin(closest))
+        if not certain[i]:
+            look_up(i)
+            continue
+        j = int(partner[i])
+        merges.append((len(merges) + 1, int(ids[i]), int(ids[j]), float(closest[i])))
         pts[i] = (pts[i] + pts[j]) / 2.0
         absorbed[i] += absorbed[j] + 1
         parent[j] = i
         alive[j] = False
-        far[j, :] = far[:, j] = np.inf
-        moved = np.where(alive, np.sqrt(squared_distances_from(list(pts.T), pts[i], n)), np.inf)
-        far[i, i + 1 :], far[:i, i] = moved[i + 1 :], moved[:i]
+        closest[j] = np.inf
+        certain[:j] &= (partner[:j] != i) & (partner[:j] != j)
+        moved = np.where(alive[:i], np.sqrt(squared_distances_from(list(pts[:i].T), pts[i], i)), np.inf)
+        nearer = (moved < closest[:i]) | (certain[:i] & (moved == closest[:i]) & (i < partner[:i]))
+        closest[:i] = np.where(nearer, moved, closest[:i])
+        partner[:i][nearer] = i
+        certain[:i] |= nearer
+        look_up(i)
 
     def survivor(i: int) -> int:
         while parent[i] != i:

@@ -64,3 +64,21 @@ def test_merge_distance_can_fall_and_coincident_first():
     assert merges == [(1, 0, 1, 0.0)]
     kept, _, _, merges, _ = kernels.merge_closest(np.arange(2), np.array([[0.0, 0], [5, 0]]), 3)
     assert merges == [] and kept.tolist() == [0, 1]
+
+
+def test_merges_match_brute_force_and_take_little_memory():
+    """Ties on a made-up grid, then so many centres that a distance table would need 3 GB."""
+    import tracemalloc
+
+    from tests import bruteforce as bf
+
+    rng = np.random.default_rng(3)
+    for k, centres in ((1, rng.integers(0, 6, (60, 2))), (7, rng.random((80, 3))), (2, np.zeros((9, 2)))):
+        centres = centres.astype(float)
+        alive, expected = bf.merge(centres, k)
+        kept, coords, _, merges, _ = kernels.merge_closest(np.arange(len(centres)), centres, k)
+        assert [m[1:] for m in merges] == expected and dict(zip(kept.tolist(), coords.tolist())) == alive
+    tracemalloc.start()
+    kernels.merge_closest(np.arange(20_000), rng.random((20_000, 2)), 19_000)
+    assert tracemalloc.get_traced_memory()[1] < 20e6
+    tracemalloc.stop()
