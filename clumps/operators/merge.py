@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from clumps.functions.distance import squared_distance
 from clumps.operators import kernels
+from clumps.operators.linkage import candidate_edges
 from clumps.session import bounded_broadcast
 
 _SET = "_set"
@@ -105,9 +106,13 @@ def pairwise_distances(centers: DataFrame, by: Sequence[str] = (), id_col: str =
 
 
 def closest_pair(centers: DataFrame, by: Sequence[str] = (), id_col: str = "center_id", coords: Sequence[str] = ("x", "y")) -> DataFrame:
-    """Per set, the pair with the smallest (distance, left, right)."""
-    pairs = pairwise_distances(centers, by, id_col, coords)
-    best = F.min(F.struct("distance", "left", "right"))
-    return pairs.groupBy(*by).agg(best.alias("_p")).select(
-        *by, F.col("_p.left").alias("left"), F.col("_p.right").alias("right"), F.col("_p.distance").alias("distance")
+    """Per set, the pair with the smallest (distance, left, right).
+
+    The closest pair is an edge of the set's minimum spanning tree, whose candidates
+    are found without building all pairs.
+    """
+    points = centers.select(*by, F.col(id_col).cast("bigint").alias("point_id"), *coords)
+    best = F.min(F.struct(F.sqrt("d2").alias("distance"), "src", "dst"))
+    return candidate_edges(points, coords, by).groupBy(*by).agg(best.alias("_p")).where("_p is not null").select(
+        *by, F.col("_p.src").alias("left"), F.col("_p.dst").alias("right"), F.col("_p.distance").alias("distance")
     )

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from clumps.functions.distance import squared_distance
-from clumps.session import bounded_broadcast, reliable_checkpoint
+from clumps.session import bounded_broadcast, broadcast_rows, reliable_checkpoint
 
 # Largest representative table held on the driver between rounds; a larger one stays on the cluster.
 MAX_REPRESENTATIVES = 500_000
@@ -140,7 +140,8 @@ def scatter(
         for r in rows:
             folded.setdefault(tuple(r[k] for k in keys), []).append(tuple(float(r[c]) for c in coords))
         reps = spark.createDataFrame([(*key, pts) for key, pts in folded.items()], folded_schema)
-        picks = _farthest_from_folded(labelled, F.broadcast(reps), keys, coords)
+        side = broadcast_rows(reps, len(folded), row_bytes=64 + 16 * len(coords) * rank)
+        picks = _farthest_from_folded(labelled, side, keys, coords)
         new = picks.withColumn("rank", F.lit(rank)).select(*cols).collect()
         if not new:
             break

@@ -10,6 +10,7 @@ from pyspark import cloudpickle
 
 from clumps.operators.boxes import cell_parts, near_parts
 from clumps.operators.linkage import spanning_tree
+from clumps.operators.merge import closest_pair
 from clumps.operators.planar import cell_tree
 from tests import bruteforce as bf
 
@@ -63,3 +64,16 @@ def test_tasks_run_without_the_package(tmp_path):
     env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
     done = subprocess.run([sys.executable, "-c", code, str(job)], cwd=tmp_path, env=env, capture_output=True, text=True, check=True)
     assert done.stdout.split("\n")[0] == "[1, 3] False"
+
+
+def test_closest_pair_of_many_points(spark):
+    """Of equally close pairs on a made-up grid the first by ids; single centres have no pair."""
+    rng = np.random.default_rng(1)
+    sets = {"tied": rng.permutation(400).reshape(-1, 1) // np.array([20, 1]) % 20 * 3.0, "random": rng.random((500, 2)), "one": np.zeros((1, 2))}
+    rows = [(name, k, *map(float, x)) for name, xs in sets.items() for k, x in enumerate(xs)]
+    got = closest_pair(spark.createDataFrame(rows, "s string, center_id long, x double, y double"), by=("s",)).collect()
+    for name in ("tied", "random"):
+        xs = sets[name]
+        want = min((float(np.sqrt(bf.d2(xs[a], xs[b]))), a, b) for a in range(len(xs)) for b in range(a + 1, len(xs)))
+        assert [(r["distance"], r["left"], r["right"]) for r in got if r["s"] == name] == [want]
+    assert len(got) == 2
