@@ -1,11 +1,13 @@
 """A class-based bigram language model over a whole corpus.
 
-Frequent words get their class by exchange clustering: each word moves to the
-class that raises the likelihood of the text most. All other words, unseen
-ones included, belong to the class of their shape. A word's probability is
-that of its class after the class before it, times its own share of its class.
-
-The model that workers hold has a fixed size. Counts of rare words stay in a
+The most frequent words get their class by exchange clustering: each word moves to the
+class that raises the likelihood of the text most. Every other counted word then gets its best
+class from the contexts it was seen in, which are counted on the cluster. A word's probability is
+that of its class in its context, times its own share of the class. The context is
+the class of the word before, or its shape if that is not among the most frequent words. Part of each
+less frequent word's count is set aside for unseen words of its shape.
+
+The model that workers hold has a fixed size. Counts and classes of rare words stay in a
 distributed table that texts are joined with, so vocabularies of any size are
 counted and scored exactly.
 """
@@ -23,12 +25,12 @@ from pyspark.sql import functions as F
 from clumps.llm.text import NON_SPACE, Words, mixed, slices, words_of
 from clumps.session import reliable_checkpoint
 
-# Words whose counts every worker holds, and those of them that are clustered.
+# Words whose counts every worker holds, and those of them that are exchanged between classes.
 COMMON_WORDS = 65_536
 CLUSTERED_WORDS = 4_096
 CLASSES = 64
 
-# Taken off the count of each rare word, in favour of unseen words; weight of the class frequencies in transitions.
+# Taken off the count of each word that is not exchanged, in favour of unseen words; weight of the class frequencies in transitions.
 DISCOUNT = 0.75
 SMOOTHING = 50.0
 
@@ -50,15 +52,17 @@ def word_keys(words: Words) -> np.ndarray:
 
 
 class ClassModel(NamedTuple):
-    """What workers hold: sorted keys of the common words with counts and clusters (-1: none), and class tables.
+    """What workers hold: sorted keys of the common words with their counts, clusters and classes, and class tables.
 
-    Classes are the clusters, then the shapes, then the end of a text.
+    ``clusters`` has -1 for words that were not exchanged: their shape is the context of what follows.
+    Contexts and classes are the clusters, then the shapes, then the end of a text. As classes, shapes are those of unseen words.
     """
 
     keys: np.ndarray
     counts: np.ndarray
     clusters: np.ndarray
     n_clusters: int
+    classes: np.ndarray
     class_counts: np.ndarray
     transitions: np.ndarray
 
@@ -67,15 +71,15 @@ class ClassModel(NamedTuple):
         return self.n_clusters + SHAPES
 
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each word its count (0 if it isn't common) and its class."""
-        counts, kinds = np.zeros(len(keys), np.int64), self.n_clusters + (keys & np.uint64(SHAPES - 1)).astype(np.int64)
+        """For each word its place among the common ones (-1: none), and the context it gives."""
+        places, contexts = np.full(len(keys), -1), self.n_clusters + (keys & np.uint64(SHAPES - 1)).astype(np.int64)
         if len(self.keys):
             at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
             common = np.flatnonzero(self.keys[at] == keys)
-            counts[common] = self.counts[at[common]]
+            places[common] = at[common]
             clustered = common[self.clusters[at[common]] >= 0]
-            kinds[clustered] = self.clusters[at[clustered]]
-        return counts, kinds
+            contexts[clustered] = self.clusters[at[clustered]]
+        return places, contexts
 
 
 def _with_ends(values: np.ndarray, words: Words, end: int) -> np.ndarray:
@@ -104,18 +108,17 @@ def _counted(values: Callable[[pa.RecordBatch], np.ndarray], text: str, name: st
 
 
 class LanguageModel(NamedTuple):
-    """The workers' model, the counts of all other words (word, count), and totals over the training texts."""
+    """The workers' model, all other words (word, count, class), and totals over the training texts."""
 
     classes: ClassModel
     rare: DataFrame
     texts: int
     tokens: int
     distinct: int
-    shape_words: np.ndarray
 
 
 def fit_language_model(documents: DataFrame, text: str = "text", rounds: int = 5) -> LanguageModel:
-    """Count all words of ``documents`` and cluster the frequent ones.
+    """Count all words of ``documents`` and give each a class.
 
     Words have A-Z lower-cased and end at ASCII white space; each text is
     followed by an end, which counts as a token. Null texts are empty. Without documents every
@@ -140,7 +143,7 @@ def fit_language_model(documents: DataFrame, text: str = "text", rounds: int = 5
     top = np.lexsort((keys, -n))[:CLUSTERED_WORDS]
     clusters = np.full(len(keys), -1)
     clusters[top] = np.arange(len(top))
-    singles = ClassModel(keys, n, clusters, len(top), np.zeros(0), np.zeros((0, 0)))  # one class per clustered word
+    singles = ClassModel(keys, n, clusters, len(top), *[np.zeros(0)] * 3)  # one class per clustered word
     shared, kinds = documents.sparkSession.sparkContext.broadcast(singles), singles.end + 1
 
     def pairs(part: pa.RecordBatch) -> np.ndarray:
@@ -156,20 +159,58 @@ def fit_language_model(documents: DataFrame, text: str = "text", rounds: int = 5
         if np.array_equal(moved, assigned):
             break
         assigned = moved
+    clusters = clusters.copy()
+    clusters[top] = assigned[: len(top)]
     joint = _by_class(_contexts(table, assigned)[0], assigned)
+    # These columns counted words that were not exchanged; they now get classes of their own.
+    joint[:, CLASSES:-1] = 0
+    others = _classified(texts, text, ClassModel(keys, n, clusters, CLASSES, *[np.zeros(0)] * 3), joint)
+    kept = F.struct(F.col("class"), (F.col("c.n") * (1 - DISCOUNT / F.col("count"))).alias("n"))
+    unseen = F.struct((CLASSES + F.col("word").bitwiseAND(SHAPES - 1)).cast("int").alias("class"), (F.col("c.n") * DISCOUNT / F.col("count")).alias("n"))
+    seen = others.select("word", "count", "class", F.explode("contexts").alias("c")).select("c.context", F.inline(F.array(kept, unseen)))
+    for context, kind, count in seen.groupBy("context", "class").agg(F.sum("n")).collect():
+        joint[context, kind] += count
     class_counts = joint.sum(axis=0)
     prior = (class_counts + 1) / (class_counts.sum() + len(class_counts))
     transitions = np.log10((joint + SMOOTHING * prior) / (joint.sum(axis=1, keepdims=True) + SMOOTHING))
-    clusters = clusters.copy()
-    clusters[top] = assigned[: len(top)]
 
-    shape_words = np.zeros(SHAPES)
-    for shape, words in counts.groupBy(F.col("word").bitwiseAND(SHAPES - 1)).count().collect():
-        shape_words[shape] = words
-    np.subtract.at(shape_words, (keys[top] & np.uint64(SHAPES - 1)).astype(int), 1)
-    model = ClassModel(keys, n, clusters, CLASSES, class_counts, transitions)
+    classes = clusters.copy()
+    frequent = others.where(F.col("count") >= least).select("word", "class").toPandas()
+    classes[np.searchsorted(keys, frequent["word"].to_numpy(np.int64).view(np.uint64))] = frequent["class"]
+    model = ClassModel(keys, n, clusters, CLASSES, classes, class_counts, transitions)
     tokens, distinct = sum(s["n"] for s in steps) + n_texts, sum(s["words"] for s in steps) + (n_texts > 0)
-    return LanguageModel(model, counts.where(F.col("n") < least).withColumnRenamed("n", "count"), n_texts, tokens, distinct, shape_words)
+    return LanguageModel(model, others.where(F.col("count") < least).select("word", "count", "class"), n_texts, tokens, distinct)
+
+
+def _classified(texts: DataFrame, text: str, model: ClassModel, joint: np.ndarray) -> DataFrame:
+    """All words that were not exchanged: word, count, contexts (how often each came before) and the likeliest class."""
+    shared, model_end = texts.sparkSession.sparkContext.broadcast(model), model.end
+    totals = joint.sum(axis=0)[:CLASSES]
+    prior = (totals + 1) / (totals.sum() + CLASSES)
+    fit = np.log((joint[:, :CLASSES] + SMOOTHING * prior) / (joint.sum(axis=1, keepdims=True) + SMOOTHING)) - np.log(totals + 1)
+
+    def before(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, text):
+            words = words_of(part.column(text), NON_SPACE)
+            keys = word_keys(words)
+            contexts = shared.value.look_up(keys)[1]
+            after_ends = np.arange(len(keys)) + words.texts()
+            rows = np.flatnonzero(contexts >= CLASSES)
+            found = _with_ends(contexts, words, model_end)[after_ends[rows]]
+            yield pa.RecordBatch.from_arrays([pa.array(keys[rows].view(np.int64)), pa.array(found, pa.int32())], names=["word", "context"])
+
+    def chosen(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("contexts")
+            row = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
+            seen = lists.flatten()
+            gain = np.zeros((len(lists), CLASSES))
+            np.add.at(gain, row, fit[seen.field("context").to_numpy()] * seen.field("n").to_numpy()[:, None])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(gain.argmax(axis=1), pa.int32())], names=[*batch.schema.names, "class"])
+
+    counts = texts.mapInArrow(before, "word long, context int").groupBy("word", "context").agg(F.count("*").alias("n"))
+    words = counts.groupBy("word").agg(F.sum("n").alias("count"), F.collect_list(F.struct("context", "n")).alias("contexts"))
+    return reliable_checkpoint(words.mapInArrow(chosen, "word long, count long, contexts array<struct<context:int,n:bigint>>, class int"))
 
 
 def _contexts(pairs: DataFrame, assigned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -212,7 +253,7 @@ def _exchanged(before: np.ndarray, after: np.ndarray, assigned: np.ndarray, n_wo
     return assigned
 
 
-_SCORED = "row long, word long, n long, key long, known double, base double, score double"
+_SCORED = "row long, word long, context int, n long, key long, known double, base double, score double"
 
 
 def score_texts(documents: DataFrame, model: LanguageModel, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -223,41 +264,46 @@ def score_texts(documents: DataFrame, model: LanguageModel, key: str = "doc_id",
     unseen word counts as the one unseen word of its shape. A null text is only its end;
     repeated rows and rows without a key each get a result.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model.classes)
+    spark = documents.sparkSession
+    shared = spark.sparkContext.broadcast(model.classes)
     end_count, total = model.texts, float(np.log10(model.tokens + model.distinct + 1))
 
     def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
-        class_total = np.log10(np.concatenate([np.maximum(m.class_counts[: m.n_clusters], 1), m.class_counts[m.n_clusters : -1] + 1]))
+        share = np.log10(np.maximum(np.where(m.clusters >= 0, m.counts, m.counts - DISCOUNT), DISCOUNT / 4)) - np.log10(np.maximum(m.class_counts[m.classes], 1))
         for part in slices(batches, text):
             words, n_texts = words_of(part.column(text), NON_SPACE), part.num_rows
             keys, owner, n_words = word_keys(words), words.texts(), np.diff(words.first)
-            counts, kinds = m.look_up(keys)
-            common, clustered = counts > 0, kinds < m.n_clusters
-            chain = _with_ends(kinds, words, m.end)
-            steps = np.concatenate([[0], np.cumsum(m.transitions[chain[:-1], chain[1:]])])
-            share = np.where(common, np.log10(np.maximum(np.where(clustered, counts, counts - DISCOUNT), DISCOUNT / 4)), 0)
-            per_text = lambda values: np.bincount(owner, values, n_texts).astype(float)
-            score = np.diff(steps[words.first + np.arange(n_texts + 1)]) + per_text(share - class_total[kinds])
-            base = per_text(np.where(common, np.log10(counts + 1), 0)) + np.log10(end_count + 1) - total * (n_words + 1)
+            places, contexts = m.look_up(keys)
+            chain, common = _with_ends(contexts, words, m.end), np.flatnonzero(places >= 0)
+            before, at = chain[np.arange(len(keys)) + owner], places[common]
+            per_text = lambda values: np.bincount(owner[common], values, n_texts).astype(float)
+            score = per_text(m.transitions[before[common], m.classes[at]] + share[at]) + m.transitions[chain[words.first[1:] + np.arange(n_texts)], m.end]
+            base = per_text(np.log10(m.counts[at] + 1)) + np.log10(end_count + 1) - total * (n_words + 1)
             rows = part.column("row").to_numpy()
             spread = (mixed(rows.view(np.uint64)) | np.uint64(SHAPES - 1)).view(np.int64)  # no word has the last shape
-            yield _batch(rows, spread, n_words + 1, part.column("key"), per_text(common) + (end_count > 0), base, score)
-            rare = np.flatnonzero(~common)
+            yield _batch(rows, spread, np.zeros(n_texts, np.int32), n_words + 1, part.column("key"), per_text(np.ones(len(common))) + (end_count > 0), base, score)
+            rare = np.flatnonzero(places < 0)
             if len(rare):
-                yield _batch(rows[owner[rare]], keys[rare].view(np.int64), np.ones(len(rare), np.int64), *(pa.nulls(len(rare), t) for t in (pa.int64(), *[pa.float64()] * 3)))
+                empty = (pa.nulls(len(rare), t) for t in (pa.int64(), *[pa.float64()] * 3))
+                yield _batch(rows[owner[rare]], keys[rare].view(np.int64), before[rare].astype(np.int32), np.ones(len(rare), np.int64), *empty)
 
-    unseen = F.array(*(F.lit(float(x)) for x in np.log10(DISCOUNT * model.shape_words + 1)))
-    n, count = F.col("n"), F.col("count")
-    rare_share = F.when(count.isNull(), F.get(unseen, F.col("word").bitwiseAND(SHAPES - 1).cast("int"))).otherwise(F.log10(count - DISCOUNT))
+    m = model.classes
+    steps = [(a, b, float(m.transitions[a, b]), float(np.log10(max(m.class_counts[b], 1)))) for a, b in np.ndindex(m.transitions.shape)]
+    steps = F.broadcast(spark.createDataFrame(steps, "context int, class int, step double, whole double"))
     numbered = documents.select(F.monotonically_increasing_id().alias("row"), F.col(key).cast("long").alias("key"), text)
-    rows = numbered.mapInArrow(scored, _SCORED).join(model.rare, "word", "left").select(
+    rows = numbered.mapInArrow(scored, _SCORED).join(model.rare, "word", "left")
+    shape = (CLASSES + F.col("word").bitwiseAND(SHAPES - 1)).cast("int")
+    rows = rows.withColumn("class", F.coalesce("class", shape)).join(steps, ["context", "class"], "left")
+    n, count = F.col("n"), F.col("count")
+    rare_score = F.col("step") + F.when(count.isNull(), 0.0).otherwise(F.log10(count - DISCOUNT) - F.col("whole"))
+    rows = rows.select(
         "row",
         "key",
         F.when(F.col("known").isNotNull(), n).alias("n_tokens"),
         F.coalesce("known", F.when(count.isNull(), 0.0).otherwise(n)).alias("known"),
         F.coalesce("base", n * F.log10(F.coalesce(count, F.lit(0)) + 1)).alias("base"),
-        F.coalesce("score", n * rare_share).alias("score"),
+        F.coalesce("score", rare_score).alias("score"),
     )
     return rows.groupBy("row").agg(
         F.max("key").alias(key),
