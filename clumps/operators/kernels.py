@@ -217,9 +217,11 @@ def tree_and_cut(edges: pd.DataFrame, points: pd.DataFrame, k, keys: list[str],
     return out
 
 
-def merge_closest(ids: np.ndarray, coords: np.ndarray, k: int):
+def merge_closest(ids: np.ndarray, coords: np.ndarray, k: int, reach: float = np.inf):
     """Median-linkage merging: join the closest pair at its unweighted midpoint until k remain.
 
+    Merging ends earlier once the closest pair is more than ``reach`` apart.
+
     The closest pair is the smallest (Euclidean distance, lower id, higher
     id); the lower id moves to the midpoint and the higher id is dropped.
     Returns surviving ids, their coordinates, the absorbed counts, the merge
@@ -253,6 +255,8 @@ def merge_closest(ids: np.ndarray, coords: np.ndarray, k: int):
         if not certain[i]:
             look_up(i)
             continue
+        if closest[i] > reach:
+            break
         j = int(partner[i])
         merges.append((len(merges) + 1, int(ids[i]), int(ids[j]), float(closest[i])))
         pts[i] = (pts[i] + pts[j]) / 2.0

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from clumps.operators import evaluation as ev
 from clumps.operators.assign import all_distances, assign_nearest, driver_model
+from clumps.operators.density import density_clusters
 from clumps.operators.kmeans import (
     centres_table,
     fit_kmeans,
@@ -46,7 +47,7 @@ from clumps.operators.representatives import (
 from clumps.operators.sample import sample_points as sample_op
 from clumps.operators.scoring import score_models
 from clumps.operators.stats import cluster_report, centroids
-from clumps.plans.comparisons import cluster_drift, merged_centres_by_dataset, method_scores, replay_runs
+from clumps.plans.comparisons import cluster_drift, merged_centres_by_dataset, method_scores, replay_runs, shared_clusters, tracked_clusters
 from clumps.plans.cure import fit_cure
 from clumps.plans.hybrid import fit_hybrid
 from clumps.session import broadcast_rows, persist, reliable_checkpoint, scratch_path
@@ -698,6 +699,20 @@ def strict_load_job(spark: SparkSession, folder: str) -> DataFrame:
     return strict_load_program(_lines(spark, folder), scratch_path(spark, "accepted-points"), scratch_path(spark, "refused-files"))
 
 
+def cure_stability_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Which CURE clusters come back with other samples, and which depend on the sample."""
+    from clumps.plans.programs import cure_stability_program
+
+    return cure_stability_program(_lines(spark, folder), range(1, 6), K, N_REPS, ALPHA, CURE_FRACTION)
+
+
+def point_changes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The points that each delivery of a point file adds or removes, for jobs that update only what changed."""
+    from clumps.plans.programs import point_changes_program
+
+    return point_changes_program(_lines(spark, folder), scratch_path(spark, "point-changes"), scratch_path(spark, "unchanged-deliveries"))
+
+
 # --------------------------------------------------------- comparisons
 
 
@@ -725,6 +740,22 @@ def model_drift_job(spark: SparkSession, folder: str, cutoff: str = "2026-07-01
     return cluster_drift(pts, cutoff, scratch_path(spark, "drift-model"), K, N_REPS, ALPHA, 0.02, SEED)
 
 
+def track_clusters_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly clusters of every data set, followed through time under the same name."""
+    pts = _points_by_dataset(spark, folder, "captured_at").where("captured_at is not null")
+    return tracked_clusters(pts, K, N_REPS, ALPHA, 0.02, SEED)
+
+
+def shared_clusters_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Clusters that several data sets have in common: k-means centres within 10 of one another, merged across data sets."""
+    return shared_clusters(_points_by_dataset(spark, folder), K * OVERSEGMENT, 10.0, HYBRID_MAX_ITER, SEED)
+
+
+def density_clusters_by_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """Clusters of any shape in every data set, with noise set apart (radius 2, at least 5 points)."""
+    return density_clusters(_points_by_dataset(spark, folder), 2.0, 5, by=("dataset",)).select("point_id", "dataset", "cluster", "core")
+
+
 def replay_runs_job(spark: SparkSession, folder: str) -> DataFrame:
     """Earlier runs clustered again, and how far the new clusters agree with the labels stored then."""
     return replay_runs(read_table(spark, folder, "label_lines"), K)

@@ -162,6 +162,24 @@ def refused_files(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("kind") == "bad").groupBy("file_path").agg(first).select("file_path", "first.*")
 
 
+def point_changes(lines: DataFrame) -> DataFrame:
+    """The points that each delivery of a file adds or removes: file_path, modified_at, x, y, change.
+
+    A delivery is compared with the one before it of the same path. Points compare by value, with their number of copies.
+    """
+    deliveries = lines.select("file_path", "modified_at").distinct()
+    following = F.lead("modified_at").over(Window.partitionBy("file_path").orderBy("modified_at"))
+    deliveries = deliveries.select("file_path", "modified_at", following.alias("following"))
+    good = good_lines(classify_point_lines(lines.distinct()))
+    # Adding zero turns -0 into 0.
+    counts = good.groupBy("file_path", "modified_at", (F.col("x") + 0.0).alias("x"), (F.col("y") + 0.0).alias("y")).agg(F.count(F.lit(1)).alias("n"))
+    counts = counts.join(bounded_broadcast(deliveries), ["file_path", "modified_at"])
+    # What a delivery holds is added by it, and taken back by the next one.
+    signed = F.inline(F.array(F.struct(F.col("modified_at"), F.col("n").alias("change")), F.struct(F.col("following").alias("modified_at"), (-F.col("n")).alias("change"))))
+    changes = counts.select("file_path", "x", "y", signed).where("modified_at is not null")
+    return changes.groupBy("file_path", "modified_at", "x", "y").agg(F.sum("change").alias("change")).where("change <> 0")
+
+
 def parse_point_lines(lines: DataFrame, on_error: str = "drop") -> DataFrame:
     """Good lines of the current file versions as typed points; ``on_error`` as in ``good_lines``."""
     # Cached once: the good-line filter must not be pushed below the
