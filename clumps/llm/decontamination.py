@@ -3,15 +3,15 @@
 The windows of consecutive words of all benchmark items form a hash set that
 is broadcast. Every document's word windows are hashed with a rolling hash,
 looked up, and each hit is verified word by word. Benchmarks larger than one
-broadcast are taken in blocks, each in a further map over the documents, so
-neither the broadcast nor the driver grows with the benchmark and documents
-are never shuffled.
+broadcast are taken in blocks, one at a time. Only the hits of a block are written, and its
+broadcast is released before the next one, so memory doesn't grow with the benchmark.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
-from clumps.llm.text import ALPHANUMERIC, Words, annotate, range_hashes, words_of
+from clumps.llm.text import ALPHANUMERIC, Words, annotate, range_hashes, unused_name, words_of
+from clumps.session import bounded_broadcast, scratch_path
 
 # Benchmark text per broadcast.
 BLOCK_BYTES = 8 << 20
@@ -57,11 +58,26 @@ def benchmark_overlap(
     never found; an item without an id is listed as ``null``. An existing
     column called ``name`` is replaced. Repeated rows each get their result.
     """
-    found = documents
-    for k, block in enumerate(_blocks(benchmark.select(item, item_text))):
-        index = documents.sparkSession.sparkContext.broadcast(_index(block, window))
-        found = annotate(found, name, OVERLAP, lambda part, b=index, more=k: _overlaps(part, b.value, text, name if more else None), text)
-    return found
+    context, blocks = documents.sparkSession.sparkContext, _blocks(benchmark.select(item, item_text))
+    block, following = next(blocks), next(blocks, None)
+    index = context.broadcast(_index(block, window))
+    if following is None:
+        return annotate(documents, name, OVERLAP, lambda part: _overlaps(part, index.value, text, None), text)
+
+    # Equal texts share their hits, so a hash of the text leads back to them, also when a lost task runs again.
+    row = unused_name(documents, "row")
+    numbered, written = documents.drop(name).withColumn(row, F.md5(F.coalesce(text, F.lit("")).cast("binary"))), []
+    for block in chain([following], blocks, [None]):
+        made = annotate(numbered.select(row, text), name, OVERLAP, lambda part, b=index: _overlaps(part, b.value, text, None), text)
+        written.append(scratch_path(documents.sparkSession, "benchmark-hits"))
+        made = made.where(F.col(name)["n_hit"] > 0).select(row, F.col(name)["items"].alias("items"), F.col(name)["spans"].alias("spans"))
+        made.dropDuplicates([row]).write.parquet(written[-1])
+        index.unpersist()
+        if block is not None:
+            index = context.broadcast(_index(block, window))
+    hits = documents.sparkSession.read.parquet(*written).groupBy(row).agg(*(F.flatten(F.collect_list(c)).alias(c) for c in ("items", "spans")))
+    joined = numbered.join(bounded_broadcast(hits.select(row, F.struct("items", "spans").alias(name))), row, "left").drop(row)
+    return annotate(joined, name, OVERLAP, lambda part: _overlaps(part, {}, text, name), text)
 
 
 def contaminated(overlap: Column | str = "overlap", one_in: int = 20) -> Column:
@@ -119,6 +135,8 @@ def _overlaps(part: pa.RecordBatch, index: dict, text: str, earlier: str | None)
     items: dict[int, set[str]] = defaultdict(set)
     known = part.column(earlier).to_pylist() if earlier else []
     for doc, old in enumerate(known):
+        if old is None:
+            continue
         items[doc].update(old["items"])
         for span in old["spans"]:
             steps[words.first[doc] + span["start"]] += 1
