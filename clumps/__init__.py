@@ -12,11 +12,12 @@ from pyspark import cloudpickle
 from clumps.operators import boxes as _boxes
 from clumps.operators import chunks as _chunks
 from clumps.operators import kernels as _kernels
+from clumps.operators import neighbours as _neighbours
 from clumps.operators import planar as _planar
 
 # Python workers receive the NumPy kernels by value, so they run even when
 # the package is not installed on the executors.
-for _module in (_kernels, _chunks, _planar, _boxes):
+for _module in (_kernels, _chunks, _planar, _boxes, _neighbours):
     cloudpickle.register_pickle_by_value(_module)
 
 __version__ = "0.1.0"

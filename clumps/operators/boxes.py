@@ -47,7 +47,7 @@ def box_candidates(points: DataFrame, keys: Sequence[str], coords: Sequence[str]
 
     names = ", ".join(f"`{k}` {points.schema[k].dataType.simpleString()}" for k in keys)
     edge = f"{names}, src bigint, dst bigint, d2 double"
-    cells = _in_cells(places.select(*keys, F.col("first").alias("point_id"), "at"), keys, dims, cell_points)
+    cells = in_cells(places.select(*keys, F.col("first").alias("point_id"), "at"), keys, dims, cell_points)
     # Cells are small tables but much work, so their tasks must not be merged by size.
     tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = cells.repartition(tasks, *keys, "cell").groupBy(*keys, "cell").applyInPandas(lambda pdf: cell_parts(pdf, keys), f"{edge}, part bigint, at array<double>")
@@ -92,8 +92,8 @@ def _meet(members: DataFrame, sides: DataFrame, keys: Sequence[str], tasks: int,
     return joined.select(*keys, "a", "b", "part", "point_id", "at", "low", "high").repartition(tasks, *keys, "a", "b").groupBy(*keys, "a", "b")
 
 
-def _in_cells(points: DataFrame, keys: Sequence[str], dims: int, cell_points: int) -> DataFrame:
-    """Adds ``cell``: every pass cuts all cells that are too large along their widest axis."""
+def in_cells(points: DataFrame, keys: Sequence[str], dims: int, cell_points: int) -> DataFrame:
+    """Adds ``cell`` to points with the array ``at``: every pass cuts all cells that are too large along their widest axis."""
     rows = points.withColumn("cell", F.lit(0).cast("long"))
     sizes = points.groupBy(*keys).agg(F.greatest(F.lit(float(cell_points)), F.count(F.lit(1)) / MAX_CELLS).alias("limit"))
     sizes = bounded_broadcast(reliable_checkpoint(sizes))
@@ -112,7 +112,7 @@ def _in_cells(points: DataFrame, keys: Sequence[str], dims: int, cell_points: in
         cuts = cuts.select(*keys, "cell", F.when(F.array_max("cuts") > F.col("least"), F.col("cuts")).otherwise(F.array("middle")).alias("cuts"))
         rows = rows.join(bounded_broadcast(reliable_checkpoint(cuts)), [*keys, "cell"], "left")
         above = F.coalesce(F.size(F.filter("cuts", lambda c: c <= value)), F.lit(0))
-        rows = reliable_checkpoint(rows.select(*keys, "point_id", "at", (F.col("cell") * PARTS + F.when(F.col("cuts").isNull(), 0).otherwise(above)).alias("cell")))
+        rows = reliable_checkpoint(rows.select(*points.columns, (F.col("cell") * PARTS + F.when(F.col("cuts").isNull(), 0).otherwise(above)).alias("cell")))
     return rows
 
 

@@ -47,7 +47,7 @@ from clumps.operators.representatives import (
 from clumps.operators.sample import sample_points as sample_op
 from clumps.operators.scoring import score_models
 from clumps.operators.stats import cluster_report, centroids
-from clumps.plans.comparisons import cluster_drift, merged_centres_by_dataset, method_scores, replay_runs, shared_clusters, tracked_clusters
+from clumps.plans.comparisons import cluster_drift, filled_tags, merged_centres_by_dataset, method_scores, replay_runs, shared_clusters, tracked_clusters
 from clumps.plans.cure import fit_cure
 from clumps.plans.hybrid import fit_hybrid
 from clumps.session import broadcast_rows, persist, reliable_checkpoint, scratch_path
@@ -751,6 +751,12 @@ def shared_clusters_job(spark: SparkSession, folder: str) -> DataFrame:
     return shared_clusters(_points_by_dataset(spark, folder), K * OVERSEGMENT, 10.0, HYBRID_MAX_ITER, SEED)
 
 
+def fill_tags_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every point that a tagger left untagged, with the cluster most common among its five nearest tagged ones."""
+    tags = current_tags(read_table(spark, folder, "point_tags")).select("point_id", "tagger", "cluster")
+    return filled_tags(_points_by_dataset(spark, folder), tags)
+
+
 def density_clusters_by_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Clusters of any shape in every data set, with noise set apart (radius 2, at least 5 points)."""
     return density_clusters(_points_by_dataset(spark, folder), 2.0, 5, by=("dataset",)).select("point_id", "dataset", "cluster", "core")
