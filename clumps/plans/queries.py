@@ -539,12 +539,12 @@ def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_point_tags(spark: SparkSession, folder: str) -> DataFrame:
-    """Current tag per point and tagger, for points present in the point table; kept as a table and read back."""
+    """Current tag per point and tagger, for points present in the point table; merged into a table of current tags."""
+    from clumps.streaming.jobs import merge_tag_events
+
     known = read_table(spark, folder, "xy_points").select("point_id").distinct()
-    tags = current_tags(read_table(spark, folder, "point_tags"))
-    path = scratch_path(spark, "current-tags")
-    tags.join(known, "point_id", "left_semi").select("point_id", "tagger", "cluster", "tagged_at", "events").write.parquet(path)
-    return spark.read.parquet(path)
+    events = read_table(spark, folder, "point_tags").join(known, "point_id", "left_semi")
+    return merge_tag_events(events, scratch_path(spark, "current-tags"), load=0)
 
 
 def coordinate_multiplicity(spark: SparkSession, folder: str) -> DataFrame:

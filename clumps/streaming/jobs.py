@@ -178,6 +178,24 @@ def upsert_tags(source: DataFrame, output: str, checkpoint: str, trigger: dict |
     )
 
 
+def merge_tag_events(events: DataFrame, output: str, load: int) -> DataFrame:
+    """Upsert one load of tag events into the table at ``output``, keyed by point and tagger, and read it back.
+
+    Loads are numbered from 0, which starts the table; a load that is repeated replaces its own result. The table
+    keeps each pair's event times, so events that arrive again are not counted twice. Returns point_id, tagger,
+    cluster, tagged_at and events.
+    """
+
+    def merged(tags: DataFrame) -> DataFrame:
+        last, times = F.max(F.struct("tagged_at", "cluster")).alias("_t"), F.array_distinct(F.flatten(F.collect_set("times"))).alias("times")
+        return tags.groupBy("point_id", "tagger", "bucket").agg(last, times).select("point_id", "tagger", "_t.cluster", "_t.tagged_at", "times", "bucket")
+
+    rows = events.select("point_id", "tagger", "cluster", "tagged_at", F.array("tagged_at").alias("times"))
+    _upsert_writer(output, ["point_id", "tagger"], merged)(rows, load)
+    current = read_current(events.sparkSession, output)
+    return current.select("point_id", "tagger", "cluster", "tagged_at", F.size("times").cast("bigint").alias("events"))
+
+
 def read_current_tags(spark: SparkSession, output: str) -> DataFrame:
     """The current-tags table: point_id, tagger, cluster, tagged_at."""
     return read_current(spark, output).select("point_id", "tagger", "cluster", "tagged_at")

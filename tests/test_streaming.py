@@ -113,3 +113,13 @@ def test_stream_table_reads_given_table(spark, data_dir):
     stream = jobs.stream_table(spark, folder, "center_sets")
     assert stream.isStreaming
     assert stream.schema == read_table(spark, folder, "center_sets").schema
+
+
+def test_tag_loads_are_merged_into_an_existing_table(spark, tmp_path):
+    """Made-up events over three loads, the last of them repeated: late, repeated and taken-back tags."""
+    out = str(tmp_path / "tags")
+    loads = [[(1, "a", 5, 10), (2, "a", 7, 3)], [(1, "a", 4, 8), (1, "b", 1, 1), (2, "a", 7, 3)], [(2, "a", None, 9)]]
+    for load in (0, 1, 2, 2):
+        events = spark.createDataFrame(loads[load], "point_id long, tagger string, cluster long, tagged_at int")
+        current = jobs.merge_tag_events(events, out, load)
+    assert sorted(map(tuple, current.collect())) == [(1, "a", 5, 10, 2), (1, "b", 1, 1, 1), (2, "a", None, 9, 2)]
