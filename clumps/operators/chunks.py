@@ -16,6 +16,8 @@ import numpy as np
 import pandas as pd
 
 CHUNK = 1024
+# Points of a chunk when one task makes all rounds of a fit.
+SMALL_CHUNK = 128
 # Points that are divided into chunks together.
 BUFFER = 1 << 17
 
@@ -60,18 +62,19 @@ def mean(sums: list[list[int]], n: int) -> list[float]:
     return [total(places) / (n << -last) for places in sums]
 
 
-def chunks_of(x: np.ndarray) -> Iterator[np.ndarray]:
-    """Row numbers of chunks, by halving along the widest coordinate."""
+def chunks_of(x: np.ndarray, size: int = CHUNK) -> Iterator[np.ndarray]:
+    """Row numbers of chunks, by halving along the widest coordinate. All but the last one have ``size`` rows."""
     waiting = [np.arange(len(x))]
     while waiting:
         rows = waiting.pop()
-        if len(rows) <= CHUNK:
+        if len(rows) <= size:
             yield rows
             continue
         part = x[rows]
         value = part[:, np.ptp(part, axis=0).argmax()]
-        order = np.argpartition(value, len(rows) // 2)
-        waiting += [rows[order[: len(rows) // 2]], rows[order[len(rows) // 2 :]]]
+        half = -(-len(rows) // size) // 2 * size
+        order = np.argpartition(value, half)
+        waiting += [rows[order[half:]], rows[order[:half]]]
 
 
 def pack(batches: Iterable[pd.DataFrame], by: list[str], coords: list[str]) -> Iterator[pd.DataFrame]:
@@ -112,6 +115,59 @@ def possible_centres(low: np.ndarray, high: np.ndarray, centres: np.ndarray) ->
     return gain >= -1e-12 * rounding
 
 
+def nearest_in_chunks(x: np.ndarray, possible: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The nearest of its chunk's ``possible`` centres for every point of ``x`` (chunk, point, coordinate); ties: the first one."""
+    best, pick = np.full(x.shape[:2], np.inf), np.zeros(x.shape[:2], np.int64)
+    place = np.cumsum(possible, axis=1)
+    for k in range(1, place[:, -1].max(initial=0) + 1):
+        chunk, centre = np.nonzero(possible & (place == k))
+        d2 = np.zeros((len(chunk), x.shape[1]))
+        for j in range(x.shape[2]):
+            d2 += (x[chunk, :, j] - centres[centre, j][:, None]) ** 2
+        closer = (d2 < best[chunk]) | (k == 1)
+        best[chunk] = np.where(closer, d2, best[chunk])
+        pick[chunk] = np.where(closer, centre[:, None], pick[chunk])
+    return pick
+
+
+def lloyd_rounds(x: np.ndarray, centres: np.ndarray, max_iter: int, tol: float, digits: int) -> np.ndarray:
+    """All rounds of one k-means fit, for points that fit into a task; means are rounded to ``digits`` decimals.
+
+    A chunk is looked at again only when one of several centres in its reach has moved, and sums
+    change only by the points that change their centre.
+    """
+    n, dims = x.shape
+    order = np.concatenate(list(chunks_of(x, SMALL_CHUNK)))
+    order = np.concatenate([order, np.repeat(order[-1:], -n % SMALL_CHUNK)])
+    x = x[order].reshape(-1, SMALL_CHUNK, dims)
+    low, high, flat = x.min(axis=1), x.max(axis=1), x.reshape(-1, dims)
+    real = (np.arange(len(flat)) < n).reshape(x.shape[:2])
+    centres, label = centres.copy(), np.full(x.shape[:2], -1)
+    counts, sums = np.zeros(len(centres), np.int64), np.zeros((len(centres), dims, len(UNITS)), np.int64)
+    before, moving = np.zeros((len(x), len(centres)), bool), np.ones(len(centres), bool)
+    for _ in range(max_iter):
+        possible = possible_centres(low, high, centres)
+        again = (possible != before).any(axis=1) | ((possible & moving).any(axis=1) & (possible.sum(axis=1) > 1))
+        again, before = np.flatnonzero(again), possible
+        new, old = nearest_in_chunks(x[again], possible[again], centres), label[again]
+        label[again] = new
+        chunk, point = np.nonzero((new != old) & real[again])
+        new, old, changed = new[chunk, point], old[chunk, point], x[again[chunk], point]
+        left = old >= 0
+        counts += np.bincount(new, minlength=len(centres)) - np.bincount(old[left], minlength=len(centres))
+        sums = carried(sums + exact_sums(changed, new, len(centres)) - exact_sums(changed[left], old[left], len(centres)))
+        after = centres.copy()
+        for k in np.union1d(new, old[left]):
+            if counts[k]:
+                after[k] = [round(v, digits) for v in mean(sums[k], int(counts[k]))]
+        moving = (after != centres).any(axis=1)
+        farthest = ((after - centres) ** 2).sum(axis=1).max()
+        centres = after
+        if farthest <= tol * tol:
+            break
+    return centres
+
+
 def nearest_sums(batches: Iterable[pd.DataFrame], models: dict, by: list[str], dims: int) -> Iterator[pd.DataFrame]:
     """Per fit and centre: how many points are nearest to it, and their exact sums.
 

@@ -56,6 +56,21 @@ def test_centres_do_not_depend_on_partitions(spark, monkeypatch):
     assert np.allclose([place for _, place in found[0][0][()]], expected, rtol=1e-12)
 
 
+def test_groups_within_a_task_need_no_rounds_on_the_cluster(spark, monkeypatch):
+    """Both ways give the same centres to the last digit, and only groups over the limit use the cluster's rounds."""
+    x = made_up_points(6000)
+    sizes = np.searchsorted([100, 1100], np.arange(6000), "right")
+    points = spark.createDataFrame([(k, *map(float, p), int(g)) for k, (p, g) in enumerate(zip(x, sizes))], "point_id long, x double, y double, g int")
+    spread, fitted = kmeans.lloyd, []
+    monkeypatch.setattr(kmeans, "lloyd", lambda points, start, *more: fitted.append(sorted(start)) or spread(points, start, *more))
+    found = []
+    for limit in (0, 1000, 10_000):
+        monkeypatch.setattr(kmeans, "TASK_POINTS", limit)
+        found.append(sorted(map(tuple, fit_kmeans_groups(points, 7, ("g",), 300, 0.0).collect())))
+    assert found[0] == found[1] == found[2] and len(found[0]) == 21
+    assert fitted == [[(0,), (1,), (2,)], [(2,)]]
+
+
 def test_one_partial_sum_per_partition_and_centre(spark):
     points = spark.range(1000).coalesce(1).selectExpr("double(id) as x", "0d as y")
     before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")

@@ -81,6 +81,7 @@ def test_kmeans_models_that_stay_on_the_cluster(grid, monkeypatch):
     want = {tol: centres(tol) for tol in (0.0, 0.5)}
     monkeypatch.setattr(assign, "MODEL_ROW_LIMIT", 5)
     monkeypatch.setattr(kmeans, "MODEL_LIMIT", 5)
+    monkeypatch.setattr(kmeans, "TASK_POINTS", 0)
     for tol, model in want.items():
         got = centres(tol)
         assert got.keys() == model.keys() and len(got) == 9
