@@ -86,3 +86,12 @@ def test_kmeans_models_that_stay_on_the_cluster(grid, monkeypatch):
         got = centres(tol)
         assert got.keys() == model.keys() and len(got) == 9
         assert all(got[c] == pytest.approx(model[c], abs=2e-9) for c in got)
+
+
+def test_distances_to_a_large_model_are_held_in_parts(spark, monkeypatch):
+    points = spark.range(500).selectExpr("id as point_id", "double(id % 50) as x", "double(id % 7) as y")
+    model = spark.range(40).selectExpr("id as center_id", "double(id % 9 * 5) as x", "double(id % 4 * 2) as y")
+    labels = lambda plan: sorted(map(tuple, assign.assign_nearest(points, model, plan=plan).collect()))
+    want = labels("literal")
+    monkeypatch.setattr(assign, "HELD_DISTANCES", 1000)
+    assert labels("numpy") == want
