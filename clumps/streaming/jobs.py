@@ -39,12 +39,18 @@ from clumps.sources.tables import read_table, usable
 XY = ("x", "y")
 # Parts of a current table that are rewritten independently.
 BUCKETS = 16
+# Size of the files that a batch reads together.
+BATCH_BYTES = 512 * 1024 * 1024
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """A table's Parquet files in ``folder`` read as a stream (``<name>.parquet`` or ``<name>/``)."""
+def stream_table(spark: SparkSession, folder: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A table's Parquet files in ``folder`` read as a stream (``<name>.parquet`` or ``<name>/``).
+
+    A batch takes all waiting files up to ``batch_bytes``, at least one. Every batch has a fixed cost and may rewrite
+    much of a current table, so many small files should not become as many batches.
+    """
     table = read_table(spark, folder, name)
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", batch_bytes)
     # Spark lists the files, so this also holds for stores that only Spark can read.
     if any(path.endswith(f"/{name}.parquet") for path in table.inputFiles()):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)

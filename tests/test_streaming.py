@@ -123,3 +123,15 @@ def test_tag_loads_are_merged_into_an_existing_table(spark, tmp_path):
         events = spark.createDataFrame(loads[load], "point_id long, tagger string, cluster long, tagged_at int")
         current = jobs.merge_tag_events(events, out, load)
     assert sorted(map(tuple, current.collect())) == [(1, "a", 5, 10, 2), (1, "b", 1, 1, 1), (2, "a", None, 9, 2)]
+
+
+def test_small_files_are_read_in_one_batch(spark, tmp_path):
+    """Made-up tags in six files: one batch takes them all, and a small limit makes one batch of each."""
+    folder = str(tmp_path)
+    tags = spark.range(60).selectExpr("id as point_id", "'a' as tagger", "id as cluster", "timestamp'2026-06-01' as tagged_at")
+    tags.repartition(6).write.parquet(os.path.join(folder, "point_tags.parquet"))
+    for limit, batches in ((jobs.BATCH_BYTES, 1), (1, 6)):
+        out, ckpt = os.path.join(folder, f"out{limit}"), os.path.join(folder, f"ckpt{limit}")
+        jobs.run_to_end(jobs.upsert_tags(jobs.stream_table(spark, folder, "point_tags", limit), out, ckpt))
+        assert jobs.read_current_tags(spark, out).count() == 60
+        assert spark.read.parquet(out).select("version").distinct().count() == batches
