@@ -82,3 +82,13 @@ def test_merges_match_brute_force_and_take_little_memory():
     kernels.merge_closest(np.arange(20_000), rng.random((20_000, 2)), 19_000)
     assert tracemalloc.get_traced_memory()[1] < 20e6
     tracemalloc.stop()
+
+
+def test_smallest_in_rows_keep_the_order_of_equal_values():
+    from clumps.operators.neighbours import smallest_in_rows
+
+    values = np.random.default_rng(2).integers(0, 9, (50, 30)).astype(float)
+    values[0], values[1, 3:] = np.inf, np.inf
+    for k in (1, 5, 40):
+        row, column = smallest_in_rows(values, k)
+        assert (column == np.argsort(values, axis=1, kind="stable")[:, :k].ravel()).all() and (np.diff(row) >= 0).all()
