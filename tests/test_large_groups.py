@@ -2,10 +2,13 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from clumps.operators import assign, kmeans, representatives
+from clumps.operators.components import smallest_reachable
 from clumps.operators.linkage import single_linkage, single_linkage_multi, spanning_tree
 from clumps.plans.cure import fit_cure
+from clumps.session import estimated_bytes
 from tests import bruteforce as bf
 
 SMALL_TASKS = {"block_size": 9, "fanout": 2, "task_blocks": 2}
@@ -95,3 +98,10 @@ def test_distances_to_a_large_model_are_held_in_parts(spark, monkeypatch):
     want = labels("literal")
     monkeypatch.setattr(assign, "HELD_DISTANCES", 1000)
     assert labels("numpy") == want
+
+
+def test_size_estimates_stay_small(spark):
+    chain = spark.range(3000).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    found = smallest_reachable(chain)
+    assert found.where("component = 0").count() == 3001
+    assert estimated_bytes(found) < 1 << 30
