@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from clumps.operators import assign
+from clumps.sources import point_files as pf
 from clumps.sources.tables import load_usable_points
 
 
@@ -26,3 +27,20 @@ def test_usable_points_filter_reaches_scan(spark, data_dir):
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(x), IsNotNull(y)" in text or "IsNotNull(x)" in text
     assert "captured_at" not in text.split("ReadSchema")[-1].split("\n")[0]
+
+
+def _lines(spark):
+    path, at = F.lit("a.csv").alias("file_path"), F.lit("2026-06-01 10:00:00").cast("timestamp_ntz").alias("modified_at")
+    return spark.range(100).select(path, at, F.col("id").alias("line_no"), F.concat("id", F.lit(",2")).alias("value"))
+
+
+def test_lines_are_dealt_out_before_repeats_are_removed(spark):
+    plan = _plan(pf.current_versions(_lines(spark)))
+    # The last lines of a plan come first: no aggregate may hold the lines that a task has read.
+    assert plan.rindex("HashAggregate") < plan.rindex("Exchange hashpartitioning")
+
+
+def test_fields_become_numbers_once(spark):
+    plan = _plan(pf.classify_point_lines(_lines(spark)))
+    # Once for the coordinate and once for the reason of a bad line.
+    assert plan.count("try_cast(_f0") == 2
