@@ -88,12 +88,18 @@ def read_current(spark: SparkSession, output: str, schema: str | None = None, be
     return stored.where(reduce(lambda a, b: a | b, parts, F.lit(False))).drop("version")
 
 
-def _upsert_writer(output: str, keys: Sequence[str], merge: Callable[[DataFrame], DataFrame]):
-    """Merges each batch into the table at ``output``; ``merge`` leaves the current rows of old and new ones."""
+def _upsert_writer(output: str, keys: Sequence[str], merge: Callable[[DataFrame], DataFrame], prepare: Callable[[DataFrame], DataFrame] | None = None):
+    """Merges each batch into the table at ``output``; ``merge`` leaves the current rows of old and new ones.
+
+    ``prepare`` turns a batch that comes straight from its source into rows of the table. Such a batch is read
+    again where only its keys are needed; any other batch is kept while it is merged.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in batch.schema)
-        rows = batch.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int")).persist()
+        made = prepare(batch) if prepare else batch
+        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in made.schema)
+        rows = made.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int"))
+        rows = rows if prepare else rows.persist()
         try:
             merged = rows
             if batch_id > 0:
@@ -102,7 +108,8 @@ def _upsert_writer(output: str, keys: Sequence[str], merge: Callable[[DataFrame]
                 merged = stored.where(F.col("bucket").isin(touched)).unionByName(rows)
             merge(merged).write.mode("overwrite").partitionBy("bucket").parquet(os.path.join(output, f"version={batch_id}"))
         finally:
-            rows.unpersist()
+            if not prepare:
+                rows.unpersist()
 
     return write
 
@@ -212,15 +219,17 @@ def ingest_lines(source: DataFrame, output: str, checkpoint: str, reps=None, tri
 
     A re-delivered file replaces all lines of its earlier version. Bad lines are kept with their reason.
     """
-    classified = pf.classify_point_lines(source.select("file_path", "modified_at", "line_no", "value"))
-    if reps is not None:
-        best = nearest_literal(XY, reps)
-        classified = classified.withColumn(
-            "cluster", F.when(F.col("kind") == "good", best.getField("id"))
-        )
+
+    def classified(lines: DataFrame) -> DataFrame:
+        rows = pf.classify_point_lines(lines)
+        if reps is None:
+            return rows
+        return rows.withColumn("cluster", F.when(F.col("kind") == "good", nearest_literal(XY, reps).getField("id")))
+
     return (
-        classified.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(_upsert_writer(output, ["file_path"], pf.current_versions))
+        source.select("file_path", "modified_at", "line_no", "value")
+        .writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(_upsert_writer(output, ["file_path"], pf.current_versions, classified))
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )

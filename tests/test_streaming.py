@@ -7,6 +7,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from clumps.sources import point_files as pf
 from clumps.sources.tables import read_table
 from clumps.streaming import jobs
 
@@ -135,3 +136,14 @@ def test_small_files_are_read_in_one_batch(spark, tmp_path):
         jobs.run_to_end(jobs.upsert_tags(jobs.stream_table(spark, folder, "point_tags", limit), out, ckpt))
         assert jobs.read_current_tags(spark, out).count() == 60
         assert spark.read.parquet(out).select("version").distinct().count() == batches
+
+
+def test_lines_are_classified_as_they_are_merged(spark, tmp_path):
+    # Made-up deliveries of one file: the later one has a bad line.
+    schema = "file_path string, modified_at timestamp_ntz, line_no bigint, value string"
+    write = jobs._upsert_writer(str(tmp_path / "out"), ["file_path"], pf.current_versions, pf.classify_point_lines)
+    for load, values in enumerate((["1,2", "3,4", "5,6"], ["7,8", "x,9"])):
+        rows = [("a.csv", datetime.datetime(2026, 6, 1 + load), i, v) for i, v in enumerate(values)]
+        write(spark.createDataFrame(rows, schema), load)
+    found = jobs.current_lines(spark, str(tmp_path / "out")).select("line_no", "kind", "x", "reason").collect()
+    assert sorted(map(tuple, found)) == [(0, "good", 7.0, None), (1, "bad", None, "not_a_number")]
