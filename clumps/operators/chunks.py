@@ -130,11 +130,15 @@ def nearest_in_chunks(x: np.ndarray, possible: np.ndarray, centres: np.ndarray)
     return pick
 
 
-def lloyd_rounds(x: np.ndarray, centres: np.ndarray, max_iter: int, tol: float, digits: int) -> np.ndarray:
-    """All rounds of one k-means fit, for points that fit into a task; means are rounded to ``digits`` decimals.
+def lloyd_rounds(
+    x: np.ndarray, centres: np.ndarray, max_iter: int, tol: float, digits: int, counts: np.ndarray | None = None, sums: np.ndarray | None = None, reach: np.ndarray | float = np.inf
+) -> tuple[np.ndarray, int, bool]:
+    """Rounds of one k-means fit, for points that fit into a task; means are rounded to ``digits`` decimals.
 
     A chunk is looked at again only when one of several centres in its reach has moved, and sums
-    change only by the points that change their centre.
+    change only by the points that change their centre. ``counts`` and ``sums`` are those of further points, which
+    keep their centres while no centre is farther than ``reach`` from its start; the rounds end when one is.
+    Returns the centres, the number of rounds and whether the fit has converged.
     """
     n, dims = x.shape
     order = np.concatenate(list(chunks_of(x, SMALL_CHUNK)))
@@ -142,10 +146,11 @@ def lloyd_rounds(x: np.ndarray, centres: np.ndarray, max_iter: int, tol: float,
     x = x[order].reshape(-1, SMALL_CHUNK, dims)
     low, high, flat = x.min(axis=1), x.max(axis=1), x.reshape(-1, dims)
     real = (np.arange(len(flat)) < n).reshape(x.shape[:2])
-    centres, label = centres.copy(), np.full(x.shape[:2], -1)
-    counts, sums = np.zeros(len(centres), np.int64), np.zeros((len(centres), dims, len(UNITS)), np.int64)
+    start, label = centres, np.full(x.shape[:2], -1)
+    counts = np.zeros(len(centres), np.int64) if counts is None else counts
+    sums = np.zeros((len(centres), dims, len(UNITS)), np.int64) if sums is None else sums
     before, moving = np.zeros((len(x), len(centres)), bool), np.ones(len(centres), bool)
-    for _ in range(max_iter):
+    for made in range(1, max_iter + 1):
         possible = possible_centres(low, high, centres)
         again = (possible != before).any(axis=1) | ((possible & moving).any(axis=1) & (possible.sum(axis=1) > 1))
         again, before = np.flatnonzero(again), possible
@@ -154,18 +159,74 @@ def lloyd_rounds(x: np.ndarray, centres: np.ndarray, max_iter: int, tol: float,
         chunk, point = np.nonzero((new != old) & real[again])
         new, old, changed = new[chunk, point], old[chunk, point], x[again[chunk], point]
         left = old >= 0
-        counts += np.bincount(new, minlength=len(centres)) - np.bincount(old[left], minlength=len(centres))
+        counts = counts + np.bincount(new, minlength=len(centres)) - np.bincount(old[left], minlength=len(centres))
         sums = carried(sums + exact_sums(changed, new, len(centres)) - exact_sums(changed[left], old[left], len(centres)))
         after = centres.copy()
-        for k in np.union1d(new, old[left]):
+        for k in np.union1d(new, old[left]) if made > 1 else range(len(centres)):
             if counts[k]:
                 after[k] = [round(v, digits) for v in mean(sums[k], int(counts[k]))]
         moving = (after != centres).any(axis=1)
         farthest = ((after - centres) ** 2).sum(axis=1).max()
         centres = after
         if farthest <= tol * tol:
-            break
-    return centres
+            return centres, made, True
+        if (distances(centres - start) > reach).any():
+            return centres, made, False
+    return centres, max_iter, False
+
+
+def distances(difference: np.ndarray) -> np.ndarray:
+    return np.sqrt((difference**2).sum(axis=-1))
+
+
+def lasting_centre(near: np.ndarray, far: np.ndarray, reach: np.ndarray) -> np.ndarray:
+    """Per row the centre that stays the nearest one while every centre moves by at most its ``reach``, or -1.
+
+    ``near`` and ``far`` are the least and greatest distance of the row's points to each centre.
+    """
+    rows, most, least = np.arange(len(near)), far + reach, near - reach
+    pick = most.argmin(axis=1)
+    least[rows, pick] = np.inf
+    return np.where(least.min(axis=1) > most[rows, pick] * (1 + 1e-9), pick, -1)
+
+
+def part_lasting(batches: Iterable[pd.DataFrame], models: dict, by: list[str], dims: int) -> Iterator[pd.DataFrame]:
+    """Per fit: the points that keep their nearest centre for some rounds, added up, and all others as they are.
+
+    ``models`` maps a fit's key to its centres and to how far each of them may move. Rows have a centre's ``place`` and
+    the count and exact sums of its points, or place -1 and points as ``data``.
+    """
+    columns, found = [*by, "place", "n", "sums", "data"], {}
+    for batch in batches:
+        if not len(batch):
+            continue
+        own = bool(by) and all(name in batch.columns for name in by)
+        for key, rows in batch.groupby(by, sort=False, dropna=False) if own else [(key, batch) for key in models]:
+            if key not in models:
+                continue
+            centres, reach = models[key]
+            counts, sums = found.setdefault(key, (np.zeros(len(centres), np.int64), np.zeros((len(centres), dims, len(UNITS)), np.int64)))
+            low, high = (np.stack(rows[name].to_numpy())[:, None] for name in ("low", "high"))
+            near = distances(np.maximum(np.maximum(low - centres, centres - high), 0))
+            far = distances(np.maximum(np.abs(low - centres), np.abs(high - centres)))
+            others = []
+            for place, n, total, data in zip(lasting_centre(near, far, reach), rows["n"], rows["sums"], rows["data"]):
+                if place >= 0:
+                    counts[place] += n
+                    sums[place] += total.reshape(dims, -1)
+                    continue
+                x = np.frombuffer(data, np.float64).reshape(-1, dims)
+                apart = distances(x[:, None] - centres)
+                pick = lasting_centre(apart, apart, reach)
+                lasts = pick >= 0
+                counts += np.bincount(pick[lasts], minlength=len(centres))
+                sums += exact_sums(x[lasts], pick[lasts], len(centres))
+                if not lasts.all():
+                    others.append((*key, -1, len(x) - lasts.sum(), None, x[~lasts].tobytes()))
+            sums[:] = carried(sums)
+            yield pd.DataFrame(others, columns=columns)
+    for key, (counts, sums) in found.items():
+        yield pd.DataFrame([(*key, place, counts[place], sums[place].ravel(), None) for place in np.flatnonzero(counts)], columns=columns)
 
 
 def nearest_sums(batches: Iterable[pd.DataFrame], models: dict, by: list[str], dims: int) -> Iterator[pd.DataFrame]:

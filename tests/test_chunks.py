@@ -81,3 +81,17 @@ def test_one_partial_sum_per_partition_and_centre(spark):
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
     assert sorted((r["center_id"], r["n"]) for r in rows) == [(0, 500), (1, 500)]
+
+
+def test_few_points_can_change_their_centre_late(spark, monkeypatch):
+    """A fit too large for a task makes most rounds with the few points near borders, and ends with the same centres."""
+    x = np.random.default_rng(5).uniform(0, 100, (30_000, 2))
+    points = spark.createDataFrame(pd.DataFrame({"x": x[:, 0], "y": x[:, 1]})).coalesce(2)
+    start = [(k, place) for k, place in enumerate(x[:4].tolist())]
+    want, _, done = chunks.lloyd_rounds(x, x[:4], 500, 0.0, kmeans.ROUND_DIGITS)
+    ahead, made = kmeans._rounds_ahead, []
+    monkeypatch.setattr(kmeans, "_rounds_ahead", lambda *args: made.append(ahead(*args)) or made[-1])
+    monkeypatch.setattr(kmeans, "TASK_POINTS", 6000)
+    found = kmeans.lloyd(points, {(): start}, 500, 0.0)
+    assert done and found == {(): list(enumerate(want.tolist()))}
+    assert any(fits and fits[()][1] > 1 for fits, _ in made)
